@@ -45,12 +45,12 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, int):
         return ("num", float(v)) if abs(v) < 2**53 else ("int", v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("seq", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("seq", tuple(_norm(x) for x in v))
     return v
 
 
