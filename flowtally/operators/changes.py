@@ -89,13 +89,19 @@ def row_changes(entries: DataFrame) -> DataFrame:
 
 
 def capture_changes(entries: DataFrame) -> DataFrame:
-    """Change rows ready to publish (``CAPTURE_COLUMNS``).
+    """Change rows ready to publish (``CAPTURE_COLUMNS``), one per changed
+    row of each distinct log entry."""
+    return capture_rows(distinct_entries(entries))
+
+
+def capture_rows(entries: DataFrame) -> DataFrame:
+    """Change rows of log entries already free of redeliveries.
 
     ``columns`` lists the image as (columnName, columnValue, isValid), a null
     value written as ''. ``row_key`` is the first column's value and
     ``msg_key`` is ``db.table:row_key``.
     """
-    rows = row_changes(distinct_entries(entries))
+    rows = row_changes(entries)
     columns = F.transform(F.col("image"), lambda c: F.struct(
         c["name"].alias("columnName"), F.coalesce(c["value"], F.lit("")).alias("columnValue"),
         c["updated"].alias("isValid")))
@@ -242,6 +248,14 @@ def live_cells(cells: DataFrame) -> DataFrame:
             .drop("_deleted_at"))
 
 
+def merge_cells(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """Fold two ``latest_cells`` tables: the later position wins per cell."""
+    newest = F.max(F.struct(F.col("pos").alias("pos"), F.col("column_value").alias("value")))
+    return (stored.unionByName(newer).groupBy("target_table", "row_key", "column_name").agg(newest.alias("_m"))
+            .select("target_table", "row_key", "column_name", F.col("_m.pos").alias("pos"),
+                    F.col("_m.value").alias("column_value")))
+
+
 def apply_mutations(mutations: DataFrame) -> DataFrame:
     """Current cells of every mirror table (``CELL_COLUMNS``).
 

@@ -107,6 +107,10 @@ SELECT channel_id, grain, period, CAST(sum(hits) AS BIGINT) AS pv,
 FROM grains GROUP BY channel_id, grain, period
 """
 
+PERIOD_PV_SQL = VALID_CLICKS + """
+SELECT channel_id, grain, period, CAST(sum(hits) AS BIGINT) AS pv FROM grains GROUP BY channel_id, grain, period
+"""
+
 FRESHNESS_SQL = VALID_CLICKS + """
 SELECT channel_id, grain, period, CAST(sum(is_new) AS BIGINT) AS new_count,
        CAST(sum(is_old) AS BIGINT) AS old_count
