@@ -123,27 +123,29 @@ def click_reports(clicks: DataFrame, history: DataFrame | None = None) -> DataFr
         *[F.grouping(d).alias(f"_g_{d}") for d in dims])
     null = F.lit(None).cast("bigint")
     no_text = F.lit(None).cast("string")
-    outputs = []
-    channel_level = grouped.filter(" AND ".join(f"_g_{d} = 1" for d in dims) + " AND _g_period = 0")
-    outputs.append(channel_level.select(
-        F.lit(CHANNEL_PVUV).alias("report"), "channel_id", no_text.alias("dim"),
-        "grain", "period", "pv", "uv", null.alias("new_count"), null.alias("old_count")))
-    outputs.append(channel_level.select(
-        F.lit(CHANNEL_FRESHNESS).alias("report"), "channel_id", no_text.alias("dim"),
-        "grain", "period", null.alias("pv"), null.alias("uv"), "new_count", "old_count"))
+
+    def row(report: str, dim: Column, grain: Column, period: Column, measures: tuple[str, ...]) -> Column:
+        values = [F.col(m) if m in measures else null for m in MEASURES]
+        return F.struct(F.lit(report).alias("report"), F.col("channel_id").alias("channel_id"),
+                        dim.alias("dim"), grain.alias("grain"), period.alias("period"),
+                        *[v.alias(m) for v, m in zip(values, MEASURES)])
+
+    # Each grouped row becomes its report rows in the same pass: the channel
+    # level gives a PV/UV row and a freshness row, a breakdown set gives one
+    # row of its report, and the (channel, grain) month set gives the
+    # all-time channel row.
+    grain, period = F.col("grain"), F.col("period")
+    channel_level = F.lit(True)
+    for d in dims:
+        channel_level = channel_level & (F.col(f"_g_{d}") == 1)
+    emitted = (
+        F.when(F.col("_g_period") == 1,
+               F.when(grain == "month", F.array(row(CHANNEL, no_text, no_text, no_text, ("pv",)))))
+        .when(channel_level, F.array(row(CHANNEL_PVUV, no_text, grain, period, ("pv", "uv")),
+                                     row(CHANNEL_FRESHNESS, no_text, grain, period, ("new_count", "old_count")))))
     for report, d in BREAKDOWNS.items():
-        outputs.append(grouped.filter(F.col(f"_g_{d}") == 0).select(
-            F.lit(report).alias("report"), "channel_id", F.col(d).alias("dim"),
-            "grain", "period", *MEASURES))
-    totals = (grouped.filter((F.col("_g_period") == 1) & (F.col("grain") == "month"))
-              .select(F.lit(CHANNEL).alias("report"), "channel_id", no_text.alias("dim"),
-                      no_text.alias("grain"), no_text.alias("period"), "pv", null.alias("uv"),
-                      null.alias("new_count"), null.alias("old_count")))
-    outputs.append(totals)
-    result = outputs[0]
-    for extra in outputs[1:]:
-        result = result.unionByName(extra)
-    return result
+        emitted = emitted.when(F.col(f"_g_{d}") == 0, F.array(row(report, F.col(d), grain, period, MEASURES)))
+    return grouped.select(F.inline(emitted))
 
 
 def counter_row_key(report: Column, channel_id: Column, dim: Column, period: Column) -> Column:

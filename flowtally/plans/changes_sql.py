@@ -246,3 +246,22 @@ SELECT begin_file, begin_offset,
        min(event_time) AS started, max(event_time) AS ended
 FROM members WHERE begin_file IS NOT NULL GROUP BY begin_file, begin_offset
 """
+
+GOODS_DIFF_SQL = GOODS_CURRENT_SQL.replace("""SELECT TRY_CAST(row_key AS BIGINT) AS goods_id, goods_name,""", """, current AS (
+SELECT TRY_CAST(row_key AS BIGINT) AS goods_id, goods_name,""").rstrip() + """
+), compared AS (
+  SELECT coalesce(b.goods_id, a.goods_id) AS goods_id, b.goods_id IS NULL AS added, a.goods_id IS NULL AS removed,
+         list_filter(['goods_name', 'type_id', 'list_price', 'promo_price', 'stock', 'detail'],
+           lambda c: CASE c WHEN 'goods_name' THEN b.goods_name IS DISTINCT FROM a.goods_name
+                            WHEN 'type_id' THEN b.type_id IS DISTINCT FROM a.type_id
+                            WHEN 'list_price' THEN b.list_price IS DISTINCT FROM a.list_price
+                            WHEN 'promo_price' THEN b.promo_price IS DISTINCT FROM a.promo_price
+                            WHEN 'stock' THEN b.stock IS DISTINCT FROM a.stock
+                            ELSE b.detail IS DISTINCT FROM a.detail END) AS differing
+  FROM goods_snapshot b FULL OUTER JOIN current a ON b.goods_id = a.goods_id
+)
+SELECT goods_id,
+       CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS status,
+       CASE WHEN added OR removed THEN CAST([] AS VARCHAR[]) ELSE differing END AS changed_columns
+FROM compared WHERE added OR removed OR len(differing) > 0
+"""

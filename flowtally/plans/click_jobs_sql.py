@@ -175,9 +175,8 @@ INCREMENTAL_COUNTERS_SQL = VALID_CLICKS.replace("""), flagged AS (""", """), sto
   FROM reports
 ), merged AS (
   SELECT coalesce(s.table_name, d.table_name) AS table_name, coalesce(s.row_key, d.row_key) AS row_key,
-         CASE WHEN s.row_key IS NULL THEN d.channel_id ELSE s.channel_id END AS channel_id,
-         CASE WHEN s.row_key IS NULL THEN d.dim ELSE s.dim END AS dim,
-         CASE WHEN s.row_key IS NULL THEN d.period ELSE s.period END AS period,
+         coalesce(s.channel_id, d.channel_id) AS channel_id, coalesce(s.dim, d.dim) AS dim,
+         coalesce(s.period, d.period) AS period,
          coalesce(s.pv, 0) + coalesce(d.pv, 0) AS pv, coalesce(s.uv, 0) + coalesce(d.uv, 0) AS uv,
          coalesce(s.new_count, 0) + coalesce(d.new_count, 0) AS new_count,
          coalesce(s.old_count, 0) + coalesce(d.old_count, 0) AS old_count
