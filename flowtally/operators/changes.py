@@ -68,11 +68,11 @@ CAPTURE_COLUMNS = ["log_file", "log_offset", "row_index", "db_name", "table_name
 # ---------------------------------------------------------------- capture
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
-    """One log entry per (log_file, log_offset); a redelivered entry keeps
-    its least fetch number. Copies are few per key, so the window is small."""
-    per_entry = Window.partitionBy("log_file", "log_offset")
-    return (entries.withColumn("fetch_no", F.min("fetch_no").over(per_entry))
-            .dropDuplicates(["log_file", "log_offset"]))
+    """One log entry per (log_file, log_offset): the delivery with the least
+    fetch number. Copies are few per key, so the window is small."""
+    first = Window.partitionBy("log_file", "log_offset").orderBy(F.col("fetch_no").asc_nulls_last())
+    return (entries.withColumn("_copy", F.row_number().over(first))
+            .filter(F.col("_copy") == 1).drop("_copy"))
 
 
 def row_changes(entries: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def late_click_profile(clicks: DataFrame, delay_ms: int = 2000, chunk: int = OFF
     carry = chunks.select("msg_partition", "_chunk", F.max("_chunk_max").over(before).alias("_carry"))
     front = F.greatest("_front_in", "_carry")
     scored = c.join(carry, ["msg_partition", "_chunk"], "left").withColumn("_lateness", front - F.col("_t"))
-    late = F.col("_lateness") > delay_ms
+    late = F.coalesce(F.col("_lateness") > delay_ms, F.lit(False))
     hour = F.date_format(F.col("broker_time").cast("timestamp"), "yyyyMMddHH")
     return scored.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("clicks"), F.sum(late.cast("long")).alias("late_clicks"),
@@ -73,8 +73,17 @@ def ingest_delay_quantiles(clicks: DataFrame, accuracy: int = 10000) -> DataFram
         "day", "clicks", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p50", "p95", "p99"))])
 
 
-def channel_uv_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact page views and a HyperLogLog estimate of distinct visitors per
-    channel and UTC day; sketches merge map-side, so the cost is one pass."""
+def channel_uv_approx(clicks: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Page views and distinct visitors per channel and UTC day.
+
+    By default the visitor count is exact: Spark plans ``count(DISTINCT)``
+    as two aggregations, the first combining (channel, day, visitor) map-side,
+    so a heavy visitor costs one row per task. With ``rsd`` it is a
+    HyperLogLog estimate with that relative standard deviation (a fixed-size
+    sketch per group); small counts can then miss by one, which exceeds a 5%
+    bound below twenty visitors.
+    """
+    visitors = (F.count_distinct("user_id") if rsd is None
+                else F.approx_count_distinct("user_id", rsd))
     return clicks.groupBy("channel_id", F.col("day_key").alias("day")).agg(
-        F.sum("hits").alias("pv"), F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
+        F.sum("hits").alias("pv"), visitors.cast("double").alias("uv_estimate"))
