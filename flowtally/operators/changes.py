@@ -175,15 +175,19 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
 def parse_changes(messages: DataFrame) -> DataFrame:
     """Typed changes, one per topic record (``CHANGE_COLUMNS``)."""
-    return (decode_changes(messages).filter(F.col("reason").isNull())
-            .select(*CHANGE_COLUMNS).dropDuplicates(["msg_partition", "msg_offset"]))
+    # Filtering after the dedupe keeps the reason test from being pushed
+    # into the decoding projection, where it would parse the JSON again.
+    return (decode_changes(messages).select("reason", *CHANGE_COLUMNS)
+            .dropDuplicates(["msg_partition", "msg_offset"])
+            .filter(F.col("reason").isNull()).drop("reason"))
 
 
 def change_rejects(messages: DataFrame) -> DataFrame:
     """Change topic records that cannot become changes, each once, with the reason."""
-    return (decode_changes(messages).filter(F.col("reason").isNotNull())
-            .select("msg_partition", "msg_offset", "reason", "value")
-            .dropDuplicates(["msg_partition", "msg_offset"]))
+    rejected_value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return (decode_changes(messages).select("msg_partition", "msg_offset", "reason", rejected_value)
+            .dropDuplicates(["msg_partition", "msg_offset"])
+            .filter(F.col("reason").isNotNull()))
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:

@@ -95,18 +95,21 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     Producer retries carry a new offset and stay separate clicks; replays of
     one record are identical, so any copy may be kept.
     """
+    # Filtering after the dedupe keeps the reason test from being pushed
+    # into the decoding projection, where it would parse the JSON again.
     decoded = decode_clicks(messages)
-    return (decoded.filter(F.col("reason").isNull())
-            .select(*CLICK_COLUMNS)
-            .dropDuplicates(["msg_partition", "msg_offset"]))
+    return (decoded.select("reason", *CLICK_COLUMNS)
+            .dropDuplicates(["msg_partition", "msg_offset"])
+            .filter(F.col("reason").isNull()).drop("reason"))
 
 
 def click_rejects(messages: DataFrame) -> DataFrame:
     """Topic records that cannot become clicks, each once, with the reason."""
     decoded = decode_clicks(messages)
-    return (decoded.filter(F.col("reason").isNotNull())
-            .select("msg_partition", "msg_offset", "reason", "value")
-            .dropDuplicates(["msg_partition", "msg_offset"]))
+    rejected_value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return (decoded.select("msg_partition", "msg_offset", "reason", rejected_value)
+            .dropDuplicates(["msg_partition", "msg_offset"])
+            .filter(F.col("reason").isNotNull()))
 
 
 def address(country: Column, province: Column, city: Column) -> Column:

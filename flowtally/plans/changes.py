@@ -76,8 +76,9 @@ def row_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly delay between a change in the source database and its arrival
     on the change topic (one row per kept topic record)."""
-    changes = cg.decode_changes(change_messages(spark, data_dir)).filter(
-        F.col("reason").isNull()).dropDuplicates(["msg_partition", "msg_offset"])
+    changes = (cg.decode_changes(change_messages(spark, data_dir))
+               .select("reason", "msg_partition", "msg_offset", "broker_time", "event_ms")
+               .dropDuplicates(["msg_partition", "msg_offset"]).filter(F.col("reason").isNull()))
     lag = F.unix_millis(F.col("broker_time").cast("timestamp")) - F.col("event_ms")
     hour = F.date_format(F.col("broker_time").cast("timestamp"), "yyyyMMddHH")
     return changes.groupBy(hour.alias("hour")).agg(

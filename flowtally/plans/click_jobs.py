@@ -274,16 +274,16 @@ def click_ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_click_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks = ck.decode_clicks(click_messages(spark, data_dir)).filter(F.col("reason").isNull()).select(
-        "msg_partition", "msg_offset", "broker_time", "event_time").dropDuplicates(
-        ["msg_partition", "msg_offset"])
+    clicks = (ck.decode_clicks(click_messages(spark, data_dir))
+              .select("reason", "msg_partition", "msg_offset", "broker_time", "event_time")
+              .dropDuplicates(["msg_partition", "msg_offset"]).filter(F.col("reason").isNull()))
     return late_profile(clicks)
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks = ck.decode_clicks(click_messages(spark, data_dir)).filter(F.col("reason").isNull()).select(
-        "msg_partition", "msg_offset", "broker_time", "event_time").dropDuplicates(
-        ["msg_partition", "msg_offset"])
+    clicks = (ck.decode_clicks(click_messages(spark, data_dir))
+              .select("reason", "msg_partition", "msg_offset", "broker_time", "event_time")
+              .dropDuplicates(["msg_partition", "msg_offset"]).filter(F.col("reason").isNull()))
     return delay_quantiles(clicks)
 
 
