@@ -134,17 +134,28 @@ class _Block:
         self.block = table["block"][0].as_py()
         self.docs = table["doc"].fill_null(np.iinfo(np.int64).min).to_numpy()
         self.texts = table["body"]
+        self.runs: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
     def _each(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         for row, value in enumerate(self.texts):
             for at, part in _parts(self.matcher, self.matcher.units(value.as_py())):
-                yield row, at, part, _seeds(self.matcher, part, self.hasher)
+                yield row, at, part, self._seeds(row, at, part)
+
+    def _seeds(self, row: int, at: int, part: np.ndarray) -> np.ndarray:
+        """Seeds of a stretch, computed once and kept as runs of equal ones."""
+        if (row, at) in self.runs:
+            starts, seeds = self.runs[row, at]
+            return np.repeat(seeds, np.diff(starts, append=max(0, len(part) - self.matcher.length + 1)))
+        seeds = _seeds(self.matcher, part, self.hasher)
+        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1])).astype(np.int32)
+        self.runs[row, at] = starts, seeds[starts]
+        return seeds
 
     def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct seeds in order, with their smallest document and whether the block has another."""
         keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for row, _, _, seeds in self._each():
-            found = np.unique(seeds[np.flatnonzero(np.diff(seeds, prepend=~seeds[:1]))])
+        for row, at, _, _ in self._each():
+            found = np.unique(self.runs[row, at][1])
             keys.append(found)
             docs.append(np.full(len(found), self.docs[row]))
         keys = np.concatenate(keys)
