@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -186,7 +187,7 @@ def _asked(block: int, buckets: np.ndarray, docs: np.ndarray, counts: np.ndarray
     parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(buckets)])]
     return pa.table({"bucket": pa.array([int(buckets[p.start]) for p in parts], pa.int64()),
                      "block": pa.array([block] * len(parts), pa.int64()),
-                     **{name: pa.array([values[p].tobytes() for p in parts], pa.binary())
+                     **{name: pa.array([zstandard.compress(values[p].tobytes(), 1) for p in parts], pa.binary())
                         for name, values in (("docs", docs), ("counts", counts), ("content", content))}})
 
 
@@ -194,10 +195,11 @@ def _answers(asked: DataFrame, step: int, judge: Callable[[np.ndarray, np.ndarra
     """Put all that was asked of a bucket together, and send each block its share of the answers."""
 
     def answer(table: pa.Table) -> pa.Table:
-        docs, counts, content = (b"".join(table[name].to_pylist()) for name in ("docs", "counts", "content"))
-        docs, counts = np.frombuffer(docs, np.int64), np.frombuffer(counts, np.uint8)
+        docs, counts, content = ([zstandard.decompress(part) for part in table[name].to_pylist()]
+                                 for name in ("docs", "counts", "content"))
+        ends = np.cumsum([len(part) // 8 for part in docs])
+        docs, counts, content = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(counts), np.uint8), b"".join(content)
         found = judge(docs, counts, np.frombuffer(content, np.uint8).reshape(len(docs), -1)).astype(np.uint64)
-        ends = np.cumsum([len(value) // 8 for value in table["docs"].to_pylist()])
         return pa.table({"block": table["block"], "step": pa.array([step] * len(table), pa.int32()), "bucket": table["bucket"],
                          "answer": pa.array([part.tobytes() for part in np.split(found, ends[:-1])], pa.binary())})
 
