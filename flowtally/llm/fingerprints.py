@@ -15,53 +15,53 @@ LEAST_SHARE = 0.002
 MOST_SHARE = 0.1
 PARTS = 64
 
-_DIGITS = 8
+_DIGITS = 4
 _NO_TERMS = "-" * _DIGITS
+_EVERY_TEXT = 0
 
 
-def _terms(text: str) -> Column:
-    return F.explode(F.array_distinct(F.split(F.coalesce(text, F.lit("")), "[ \t-\r]+"))).alias("term")
+def _terms(text: Column) -> Column:
+    return F.transform(F.array_remove(F.array_distinct(F.split(text, "[ \t-\r]+")), ""), lambda term: F.xxhash64(term))
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> DataFrame:
-    """``term`` and ``part``: terms that between ``least`` and ``most`` of all documents hold.
+    """``term``: 64-bit hashes of the terms that between ``least`` and ``most`` of all documents hold.
 
     A term needs ``least`` of the documents, so there are at most 1 / ``least``
     times as many terms as an average document has, however many documents there
     are. Terms of a single document are left out.
     """
     total = docs.count()
-    return (docs.select(_terms(text)).where("term != ''").groupBy("term").agg(F.count("*").alias("n"))
-            .where(F.col("n").between(max(2, least * total), most * total))
-            .select("term", F.pmod(F.xxhash64("term"), F.lit(PARTS)).cast("int").alias("part")))
+    return (docs.select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+            .where(F.col("n").between(max(2, least * total), most * total)).select("term"))
 
 
-def add_fingerprint(docs: DataFrame, words: DataFrame, doc_id: str, text: str, result: str) -> DataFrame:
-    """``docs`` with a column ``result``: eight hex digits for each part of the lexicon ``words``.
+def fingerprints(docs: DataFrame, words: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 result: str = "fingerprint") -> DataFrame:
+    """``doc_id`` and ``result``: four hex digits for each part of the lexicon ``words``.
 
     A part without terms in the text is marked by dashes. A text without any
-    lexicon term, such as an empty or null one, is hashed as a whole. ``doc_id``
-    tells documents apart: rows that repeat one, or have none, share the terms of
-    all of them.
+    lexicon term, such as an empty or null one, is hashed as a whole. Rows that
+    agree in id and text give one row.
     """
-    found = (docs.select(F.col(doc_id).alias("doc_key"), _terms(text)).join(F.broadcast(words), "term")
-             .groupBy("doc_key").agg(F.sort_array(F.collect_set(F.struct("part", "term"))).alias("lexicon_terms")))
+    body = F.coalesce(text, F.lit(""))
+    known = words.union(words.sparkSession.range(1).select(F.lit(_EVERY_TEXT).cast("bigint")))
+    found = (docs.select(doc_id, F.xxhash64(body).alias("whole"),
+                         F.explode(F.array_append(_terms(body), F.lit(_EVERY_TEXT).cast("bigint"))).alias("term"))
+             .join(F.broadcast(known), "term").groupBy(doc_id, "whole")
+             .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+             .withColumn("terms", F.array_remove("terms", _EVERY_TEXT)))
 
     def digits(value: Column) -> Column:
-        return F.lower(F.right(F.lpad(F.hex(F.xxhash64(value)), 16, "0"), F.lit(_DIGITS)))
+        return F.lower(F.right(F.lpad(F.hex(value), 16, "0"), F.lit(_DIGITS)))
 
-    parts = []
-    for part in range(PARTS):
-        own = F.filter("lexicon_terms", _in_part(part))
-        parts.append(F.when(F.size(own) > 0, digits(F.array_join(F.transform(own, lambda t: t["term"]), " "))).otherwise(_NO_TERMS))
-    whole = F.repeat(digits(F.coalesce(text, F.lit(""))), F.lit(PARTS))
-    return (docs.join(found, docs[doc_id].eqNullSafe(found["doc_key"]), "left")
-            .withColumn(result, F.when(F.col("lexicon_terms").isNull(), whole).otherwise(F.concat(*parts)))
-            .drop("doc_key", "lexicon_terms"))
+    def hashed(part: Column) -> Column:
+        own = F.filter("terms", lambda term: F.pmod(term, F.lit(PARTS)) == part)
+        return F.when(F.size(own) > 0, digits(F.xxhash64(own))).otherwise(_NO_TERMS)
 
-
-def _in_part(part: int):
-    return lambda term: term["part"] == part
+    parts = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), hashed), "")
+    return found.select(doc_id, F.when(F.size("terms") > 0, parts)
+                        .otherwise(F.repeat(digits(F.col("whole")), F.lit(PARTS))).alias(result))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -74,18 +74,21 @@ def likeness(a: str, b: str) -> Column:
     return F.size(F.filter(used, lambda i: part(a, i) == part(b, i))) / F.size(used)
 
 
-def fingerprint_report(docs: DataFrame) -> DataFrame:
+def fingerprint_report(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """Fingerprints of documents and of an edited text of each, and how alike neighbours are.
 
-    ``docs`` has ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the document to compare with.
+    ``docs`` has a unique ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the document to compare with.
+    The lexicon comes from ``corpus``, by default ``docs``.
     """
-    words = lexicon(docs)
-    both = add_fingerprint(add_fingerprint(docs, words, "doc_id", "text", "fingerprint"),
-                           words, "doc_id", "edited_text", "edited_fingerprint")
-    prints = both.select("doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                         F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint").checkpoint()
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return prints.join(following, "next_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    words = lexicon(docs if corpus is None else corpus)
+    own = fingerprints(docs, words)
+    edited = fingerprints(docs, words, text="edited_text", result="edited_fingerprint")
+    following = (docs.select(F.col("doc_id").alias("before"), "next_id")
+                 .join(own.toDF("following", "next_fingerprint"), F.col("next_id") == F.col("following"))
+                 .select("before", "next_fingerprint"))
+    facts = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                        F.sha2("edited_text", 256).alias("edited_sha256"))
+    return (facts.join(own, "doc_id").join(edited, "doc_id").join(following, F.col("doc_id") == F.col("before"))
+            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                    likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                    likeness("fingerprint", "next_fingerprint").alias("near_next")))

@@ -77,7 +77,8 @@ class ByteStrings(Matcher):
     def __init__(self, length: int = STRING_BYTES):
         self.length, self.seed_length = length, min(SEED_BYTES, (length + 1) // 2)
         self.width = 2 * length - self.seed_length
-        self.values = mixed(np.arange(1, 257, dtype=np.uint64))
+        # The low bits keep the byte itself, so that text can be read back from units.
+        self.values = mixed(np.arange(1, 257, dtype=np.uint64)) & ~np.uint64(255) | np.arange(256, dtype=np.uint64)
 
     def units(self, text: bytes) -> np.ndarray:
         return self.values[np.frombuffer(text, np.uint8)]
@@ -93,8 +94,7 @@ class ByteStrings(Matcher):
         count = np.minimum(np.repeat(counts, pieces) - within * most, most)
         start, count = start[shared[start]], count[shared[start]]
         text = np.zeros(len(units) + self.width, np.uint8)
-        order = np.argsort(self.values)
-        text[:len(units)] = order[np.searchsorted(self.values[order], units)]
+        text[:len(units)] = units & np.uint64(255)
         content = np.lib.stride_tricks.sliding_window_view(text, self.width)[start]
         content = np.where(np.arange(self.width) < (count + self.length - 1)[:, None], content, 0).astype(np.uint8)
         key = hasher.runs(hasher.sums(units), start, start + count + self.length - 1)
