@@ -12,11 +12,6 @@ from pyspark.sql import Column, functions as F
 
 
 def log_file_number(log_file: Column) -> Column:
-    """Digits after the last '.' as a BIGINT, null when there are none."""
+    """Digits after the last '.' as a BIGINT, null when there are none or too many."""
     digits = F.regexp_extract(log_file, r"\.([0-9]+)$", 1)
-    return F.when(digits != "", digits.cast("decimal(38,0)").cast("bigint"))
-
-
-def position(file_no: Column, offset: Column, row_index: Column) -> Column:
-    """A struct that orders like the log: file number, then offset, then row."""
-    return F.struct(file_no.alias("file_no"), offset.alias("offset"), row_index.alias("row_index"))
+    return digits.try_cast("bigint")

@@ -231,10 +231,12 @@ def _position() -> Column:
 
 def latest_cells(mutations: DataFrame) -> DataFrame:
     """Newest mutation per (table, row, column): ``target_table, row_key,
-    column_name, pos, column_value``. A delete marker is the cell named ''."""
+    column_name, deletes, pos, column_value``. Delete markers are told by their
+    operation, since a source column may have an empty name too."""
     newest = F.max(F.struct(_position().alias("pos"), F.col("column_value").alias("value")))
-    return (mutations.groupBy("target_table", "row_key", "column_name").agg(newest.alias("_m"))
-            .select("target_table", "row_key", "column_name", F.col("_m.pos").alias("pos"),
+    return (mutations.groupBy("target_table", "row_key", "column_name", (F.col("op") == "DELETE").alias("deletes"))
+            .agg(newest.alias("_m"))
+            .select("target_table", "row_key", "column_name", "deletes", F.col("_m.pos").alias("pos"),
                     F.col("_m.value").alias("column_value")))
 
 
@@ -245,18 +247,18 @@ def live_cells(cells: DataFrame) -> DataFrame:
     at most one entry per column, so its groups stay small.
     """
     per_row = Window.partitionBy("target_table", "row_key")
-    deleted_at = F.max(F.when(F.col("column_name") == "", F.col("pos"))).over(per_row)
+    deleted_at = F.max(F.when(F.col("deletes"), F.col("pos"))).over(per_row)
     return (cells.withColumn("_deleted_at", deleted_at)
-            .filter((F.col("column_name") != "")
+            .filter(~F.col("deletes")
                     & (F.col("_deleted_at").isNull() | (F.col("pos") > F.col("_deleted_at"))))
-            .drop("_deleted_at"))
+            .drop("_deleted_at", "deletes"))
 
 
 def merge_cells(stored: DataFrame, newer: DataFrame) -> DataFrame:
     """Fold two ``latest_cells`` tables: the later position wins per cell."""
     newest = F.max(F.struct(F.col("pos").alias("pos"), F.col("column_value").alias("value")))
-    return (stored.unionByName(newer).groupBy("target_table", "row_key", "column_name").agg(newest.alias("_m"))
-            .select("target_table", "row_key", "column_name", F.col("_m.pos").alias("pos"),
+    return (stored.unionByName(newer).groupBy("target_table", "row_key", "column_name", "deletes").agg(newest.alias("_m"))
+            .select("target_table", "row_key", "column_name", "deletes", F.col("_m.pos").alias("pos"),
                     F.col("_m.value").alias("column_value")))
 
 
@@ -348,12 +350,12 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
                      F.col("log_offset").alias("offset"), (F.col("entry_type") == BEGIN).alias("is_begin"),
                      F.col("log_file").alias("file"))).alias("_last")))
     # The table has one row per log file (bounded by log size over rotation
-    # size, a few thousand rows per terabyte), so a global window and a
-    # broadcast of it are cheap.
+    # size, a few thousand rows per terabyte), so a global window over
+    # it is cheap.
     earlier = Window.orderBy("_file_no").rowsBetween(Window.unboundedPreceding, -1)
     files = (distinct.select("_file_no").distinct().join(file_last, "_file_no", "left")
              .select("_file_no", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")))
-    resolved = with_prev.join(F.broadcast(files), "_file_no", "left").withColumn(
+    resolved = with_prev.join(files, "_file_no", "left").withColumn(
         "_m", F.coalesce(F.col("_prev"), F.col("_carry")))
     begin = (F.when(F.col("entry_type") == BEGIN, F.struct(F.col("log_file").alias("file"),
                                                            F.col("log_offset").alias("offset")))

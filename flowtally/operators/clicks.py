@@ -22,7 +22,10 @@ from flowtally.functions.calendar import day_key, hour_key, month_key
 
 # Envelope on the click topic. ``message`` is read as a VARIANT so that a
 # string can be told apart from an object or number holding the same text.
-ENVELOPE_SCHEMA = "count BIGINT, timestamp BIGINT, message VARIANT"
+# Numbers are read as decimals, so that 2.0 and 1.7e12 count as whole numbers.
+ENVELOPE_SCHEMA = "count DECIMAL(20,3), timestamp DECIMAL(20,3), message VARIANT"
+# Epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
+EVENT_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 # Click fields on the wire and the column each becomes, in wire order.
 CLICK_FIELDS = (
@@ -74,19 +77,20 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     step = step.withColumn(
         "_click", F.from_json(inner_text, CLICK_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
     click = F.col("_click")
+    in_range = F.col("_env.timestamp").between(*EVENT_TIME_RANGE)
     reason = (
-        F.when(F.col("_env.timestamp").isNull(), F.lit(BAD_ENVELOPE))
+        F.when(~F.coalesce(in_range, F.lit(False)), F.lit(BAD_ENVELOPE))
         .when(F.col("_env.message").isNull() | ~F.coalesce(message_is_text, F.lit(False))
               | click.isNull() | click[_CORRUPT].isNotNull(), F.lit(BAD_MESSAGE))
         .when(click["userID"].isNull() | click["channelID"].isNull(), F.lit(MISSING_FIELD)))
     typed = [click[wire].alias(name) if name not in _TIME_FIELDS
-             else F.expr(f"try_cast(_click.{wire} AS BIGINT)").alias(name)
+             else F.expr(f"try_cast(try_cast(_click.{wire} AS DECIMAL(38,3)) AS BIGINT)").alias(name)
              for wire, name in CLICK_FIELDS]
     keep = [c for c in messages.columns if c != "value"]
     return step.select(
         *keep, "value", reason.alias("reason"), *typed,
-        F.coalesce(F.col("_env.count"), F.lit(1)).cast("bigint").alias("hits"),
-        F.timestamp_millis(F.col("_env.timestamp")).alias("event_time"))
+        F.coalesce(F.col("_env.count").try_cast("bigint"), F.lit(1)).cast("bigint").alias("hits"),
+        F.when(in_range, F.timestamp_millis(F.col("_env.timestamp").try_cast("bigint"))).alias("event_time"))
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:

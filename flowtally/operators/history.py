@@ -83,7 +83,8 @@ def upsert(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame
 
     Columns of ``current`` missing from ``changes`` keep their stored values
     on matched keys; a column present in ``changes`` is written even when its
-    value is null (the match marker decides, not the value).
+    value is null (the match marker decides, not the value). Columns that only
+    ``changes`` has are added, null on the keys it leaves alone.
     """
     cols = [c for c in current.columns if c not in keys]
     changed = [c for c in changes.columns if c not in keys]
@@ -96,6 +97,7 @@ def upsert(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame
             out.append(F.when(F.col("_matched"), F.col(f"_n_{x}")).otherwise(F.col(f"_c_{x}")).alias(x))
         else:
             out.append(F.col(f"_c_{x}").alias(x))
+    out += [F.col(f"_n_{x}").alias(x) for x in changed if x not in cols]
     return joined.select(*keys, *out)
 
 
