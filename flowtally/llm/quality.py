@@ -62,7 +62,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 150, rate: float = 0.3,
-        least_rows: float = 3.0) -> GradeModel:
+        least_rows: float = 1.5) -> GradeModel:
     """Maximise the likelihood of the grades by proximal AdaGrad steps over all given rows.
 
     ``least_rows`` is the penalty on weights: a feature must pull that many rows
