@@ -204,11 +204,17 @@ def target_table(db_name: Column, table_name: Column) -> Column:
 
 
 def to_mutations(changes: DataFrame) -> DataFrame:
-    """Cell mutations of typed changes (``MUTATION_COLUMNS``).
+    """Cell mutations of typed changes (``MUTATION_COLUMNS``), copies of one mutation once."""
+    return cell_writes(changes).dropDuplicates(
+        ["target_table", "row_key", "log_file_no", "log_offset", "row_index", "column_name"])
+
+
+def cell_writes(changes: DataFrame) -> DataFrame:
+    """``to_mutations`` with its copies, which a fold does not mind.
 
     INSERT puts every column, UPDATE only changed columns (none gives no
     row; the key was read before this filter), DELETE one marker with empty
-    column name and value. Copies of one mutation appear once.
+    column name and value.
     """
     def cell(x: Column) -> Column:
         return F.struct(x["name"].alias("column_name"), x["value"].alias("column_value"))
@@ -220,8 +226,7 @@ def to_mutations(changes: DataFrame) -> DataFrame:
     out = changes.select(
         target_table(F.col("db_name"), F.col("table_name")).alias("target_table"), "row_key", "op",
         "log_file_no", "log_offset", "row_index", F.inline(cells))
-    return out.select(*MUTATION_COLUMNS).dropDuplicates(
-        ["target_table", "row_key", "log_file_no", "log_offset", "row_index", "column_name"])
+    return out.select(*MUTATION_COLUMNS)
 
 
 def _position() -> Column:
@@ -254,10 +259,10 @@ def live_cells(cells: DataFrame) -> DataFrame:
             .drop("_deleted_at", "deletes"))
 
 
-def merge_cells(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    """Fold two ``latest_cells`` tables: the later position wins per cell."""
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Rows of several ``latest_cells`` tables, one per cell: the later position wins."""
     newest = F.max(F.struct(F.col("pos").alias("pos"), F.col("column_value").alias("value")))
-    return (stored.unionByName(newer).groupBy("target_table", "row_key", "column_name", "deletes").agg(newest.alias("_m"))
+    return (cells.groupBy("target_table", "row_key", "column_name", "deletes").agg(newest.alias("_m"))
             .select("target_table", "row_key", "column_name", "deletes", F.col("_m.pos").alias("pos"),
                     F.col("_m.value").alias("column_value")))
 
@@ -336,7 +341,10 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
     database's log rotation size), and carried into a file from the last
     marker of the files before it, taken from a one-row-per-file summary.
     """
-    distinct = distinct_entries(entries).withColumn("_file_no", log_file_number(F.col("log_file")))
+    # Row images stay behind; only their number goes through the shuffles.
+    brief = entries.select("log_file", "log_offset", "fetch_no", "entry_type", "table_name", "event_time",
+                           F.size("rows").alias("row_count"))
+    distinct = distinct_entries(brief).withColumn("_file_no", log_file_number(F.col("log_file")))
     is_marker = F.col("entry_type").isin(BEGIN, END)
     marker = F.when(is_marker, F.struct(F.col("log_offset").alias("offset"),
                                         (F.col("entry_type") == BEGIN).alias("is_begin"),
@@ -365,7 +373,7 @@ def transaction_summary(entries: DataFrame) -> DataFrame:
     is_data = F.col("entry_type") == ROW_DATA
     summary = members.groupBy("_begin").agg(
         F.sum(is_data.cast("long")).alias("entries"),
-        F.sum(F.when(is_data, F.size("rows")).otherwise(0)).cast("long").alias("row_changes"),
+        F.sum(F.when(is_data, F.col("row_count")).otherwise(0)).cast("long").alias("row_changes"),
         F.array_sort(F.collect_set(F.when(F.col("table_name") != "", F.col("table_name")))).alias("tables"),
         F.min(F.col("event_time").cast("timestamp")).alias("started"),
         F.max(F.col("event_time").cast("timestamp")).alias("ended"))

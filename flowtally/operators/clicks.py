@@ -134,92 +134,99 @@ def widen_clicks(clicks: DataFrame) -> DataFrame:
     })
 
 
-def _order_struct(*extra: str) -> Column:
-    return F.struct(*[F.col(c) for c in CLICK_ORDER + tuple(extra)])
+def first_visits(clicks: DataFrame) -> DataFrame:
+    """The first click per (visitor, channel, hour), as a struct of the ordering columns.
 
+    Combined map-side, so its size is the number of distinct (visitor,
+    channel, hour), whatever the skew of the clicks.
+    """
+    return clicks.groupBy("user_id", "channel_id", "hour_key").agg(F.min(F.struct(*CLICK_ORDER)).alias("first"))
+
+
+def _later_than(last_ms: Column) -> dict[str, Column]:
+    """Per grain: whether the row's period is later than that of a stored visit, or there is none."""
+    last = F.timestamp_millis(last_ms)
+    return {grain: last_ms.isNull() | (F.col(f"{grain}_key") > key(last))
+            for grain, key in (("hour", hour_key), ("day", day_key), ("month", month_key))}
 
-def hour_firsts(clicks: DataFrame, carry: tuple[str, ...] = (),
-                history: DataFrame | None = None) -> DataFrame:
-    """First click per (visitor, channel, hour) and its day, month and ever flags.
 
-    ``clicks`` must be widened. Output: ``user_id, channel_id, hour_key,
-    day_key, month_key, first`` (struct of the ordering columns plus
-    ``carry``), and ``is_new, is_hour_new, is_day_new, is_month_new`` for that
-    first click.
+def flag_firsts(firsts: DataFrame, history: DataFrame | None = None, group: tuple[str, ...] = ()) -> DataFrame:
+    """Add day and month keys and the four first-visit flags to first clicks per hour.
 
-    The aggregation is combined map-side, so its size is the number of
-    distinct (visitor, channel, hour), whatever the skew of the clicks. The
-    windows that follow run per (visitor, channel) over hour rows only, whose
-    number is bounded by the hours in the data, not by the clicks.
+    ``firsts`` has ``user_id, channel_id, hour_key, first``. The windows run
+    per (visitor, channel) over hour rows, whose number is bounded by the
+    hours in the data, not by the clicks. ``group`` names further columns that
+    keep rows apart.
 
     With ``history`` (``user_id, channel_id, last_ms``: the stored last visit
     of each pair), a pair with history is never new, and a period flag is
     set only when the period is later than that of the stored visit.
     """
-    firsts = (clicks.groupBy("user_id", "channel_id", "hour_key")
-              .agg(F.min(_order_struct(*carry)).alias("first"))
-              .repartition("user_id", "channel_id"))
-    pair = Window.partitionBy("user_id", "channel_id")
-    pair_day = Window.partitionBy("user_id", "channel_id", "day_key")
-    pair_month = Window.partitionBy("user_id", "channel_id", "month_key")
-    first = F.col("first")
-    day = F.substring("hour_key", 1, 8)
-    month = F.substring("hour_key", 1, 6)
-    flagged = (firsts
-               .withColumn("day_key", day)
-               .withColumn("month_key", month)
-               .withColumn("_day_first", first == F.min(first).over(pair_day))
-               .withColumn("_month_first", first == F.min(first).over(pair_month))
-               .withColumn("_ever_first", first == F.min(first).over(pair)))
+    keys, first = ["user_id", "channel_id", *group], F.col("first")
+
+    def leads(*period: str) -> Column:
+        return first == F.min("first").over(Window.partitionBy(*keys, *period))
+
+    flagged = firsts.withColumns({"day_key": F.substring("hour_key", 1, 8), "month_key": F.substring("hour_key", 1, 6)})
     if history is None:
-        fresh = F.lit(True)
-        later = {g: F.lit(True) for g in ("hour", "day", "month")}
+        flagged, last_ms = flagged.repartition(*keys), F.lit(None).cast("bigint")
     else:
-        hist = history.select("user_id", "channel_id", F.col("last_ms").alias("_last_ms"))
-        flagged = flagged.join(hist, ["user_id", "channel_id"], "left")
-        last_ts = F.timestamp_millis(F.col("_last_ms"))
-        fresh = F.col("_last_ms").isNull()
-        later = {
-            "hour": fresh | (F.col("hour_key") > hour_key(last_ts)),
-            "day": fresh | (F.col("day_key") > day_key(last_ts)),
-            "month": fresh | (F.col("month_key") > month_key(last_ts)),
-        }
-    def as_int(c: Column) -> Column:
-        return c.cast("int")
-
-    return flagged.select(
-        "user_id", "channel_id", "hour_key", "day_key", "month_key", "first",
-        as_int(F.col("_ever_first") & fresh).alias("is_new"),
-        as_int(later["hour"]).alias("is_hour_new"),
-        as_int(F.col("_day_first") & later["day"]).alias("is_day_new"),
-        as_int(F.col("_month_first") & later["month"]).alias("is_month_new"))
+        known = history.select("user_id", "channel_id", *[F.lit(0).alias(c) for c in group], F.col("last_ms").alias("_last_ms"))
+        flagged, last_ms = flagged.join(known, keys, "left"), F.col("_last_ms")
+    later = _later_than(last_ms)
+    return flagged.withColumns({
+        "is_new": (leads() & last_ms.isNull()).cast("int"),
+        "is_hour_new": later["hour"].cast("int"),
+        "is_day_new": (leads("day_key") & later["day"]).cast("int"),
+        "is_month_new": (leads("month_key") & later["month"]).cast("int")}).drop("_last_ms")
+
+
+FLAGS = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
+
+
+def _give_flags(clicks: DataFrame, flagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every click with the flags of ``flagged`` where it is that row's first click, else zeros.
+
+    The join is by topic record, so no visitor's clicks meet in one task.
+    """
+    firsts = flagged.select(F.col("first.msg_partition").alias("msg_partition"),
+                            F.col("first.msg_offset").alias("msg_offset"), *FLAGS)
+    return clicks.join(firsts, ["msg_partition", "msg_offset"], "left").select(
+        "msg_partition", "msg_offset", "user_id", "channel_id", "event_time", *keep,
+        *[F.coalesce(flag, F.lit(0)).alias(flag) for flag in FLAGS])
 
 
 def flag_visits(clicks: DataFrame, history: DataFrame | None = None,
                 keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per-click first-visit flags.
+    """Per-click first-visit flags; ``clicks`` must be widened and hold each topic record once."""
+    return _give_flags(clicks, flag_firsts(first_visits(clicks), history), keep)
+
+
+def flag_arrivals(clicks: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """First-visit flags as they stand when each click arrives.
 
-    ``clicks`` must be widened. Each click joins the first of its visitor,
-    channel and hour: it is new in the hour when it is that first click, and
-    new in the day, month or ever when, in addition, that hour's first is.
-    The join key is (visitor, channel, hour); the right side has one row per
-    key, so a crawler's heavy key is split by adaptive skew-join handling.
+    Clicks arrive by ``broker_time``, partition and offset. The first of a
+    visitor and channel is new everywhere. A later one is new in a period only
+    if that period is later than those of all the pair's earlier arrivals. So
+    it must arrive before every click of its own or a later period, which
+    windows over the first arrival per hour can tell.
+
+    ``seen`` (``user_id, channel_id, last_ms``) holds the greatest event time
+    of the pairs' arrivals before these clicks.
     """
-    firsts = hour_firsts(clicks, history=history).select(
-        "user_id", "channel_id", "hour_key",
-        F.col("first.msg_partition").alias("_fp"), F.col("first.msg_offset").alias("_fo"),
-        F.col("is_new").alias("_n"), F.col("is_hour_new").alias("_h"),
-        F.col("is_day_new").alias("_d"), F.col("is_month_new").alias("_m"))
-    joined = clicks.join(firsts, ["user_id", "channel_id", "hour_key"], "inner")
-    is_first = (F.col("msg_partition") == F.col("_fp")) & (F.col("msg_offset") == F.col("_fo"))
-
-    def flag(name: str) -> Column:
-        return F.when(is_first, F.col(name)).otherwise(F.lit(0))
-
-    return joined.select(
-        "msg_partition", "msg_offset", "user_id", "channel_id", "event_time", *keep,
-        flag("_n").alias("is_new"), flag("_h").alias("is_hour_new"),
-        flag("_d").alias("is_day_new"), flag("_m").alias("is_month_new"))
+    arrival = F.min(F.struct("broker_time", "msg_partition", "msg_offset"))
+    firsts = clicks.groupBy("user_id", "channel_id", "hour_key").agg(arrival.alias("first")).withColumns(
+        {"day_key": F.substring("hour_key", 1, 8), "month_key": F.substring("hour_key", 1, 6)})
+    pair = Window.partitionBy("user_id", "channel_id")
+    if seen is None:
+        flagged, last_ms = firsts, F.lit(None).cast("bigint")
+    else:
+        flagged, last_ms = firsts.join(seen, ["user_id", "channel_id"], "left"), F.col("last_ms")
+    later = _later_than(last_ms)
+    new = {f"is_{grain}_new": (F.col("first") == F.min("first").over(pair.orderBy(F.desc(f"{grain}_key")))) & later[grain]
+           for grain in ("hour", "day", "month")}
+    new["is_new"] = (F.col("first") == F.min("first").over(pair)) & last_ms.isNull()
+    return _give_flags(clicks, flagged.withColumns({name: flag.cast("int") for name, flag in new.items()}))
 
 
 def expand_grains(flagged: DataFrame, carry: tuple[str, ...]) -> DataFrame:

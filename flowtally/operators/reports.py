@@ -19,11 +19,9 @@ and summed for all requested breakdowns in one grouping-sets aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from flowtally.operators.clicks import hour_firsts
+from flowtally.operators.clicks import CLICK_ORDER, flag_firsts
 
 MEASURES = ("pv", "uv", "new_count", "old_count")
 
@@ -33,6 +31,7 @@ CHANNEL = "channel"
 CHANNEL_PVUV = "channel_pvuv"
 CHANNEL_FRESHNESS = "channel_freshness"
 BREAKDOWNS = {"channel_area": "address", "channel_network": "network", "channel_browser": "browser"}
+REPORT_DIMS = tuple(BREAKDOWNS.values())
 STORED_MEASURES = {
     CHANNEL: ("pv",),
     CHANNEL_PVUV: ("pv", "uv"),
@@ -48,44 +47,42 @@ COUNTER_COLUMNS = ["table_name", "row_key", "channel_id", "dim", "period", *MEAS
 ALL_GRAINS = ("hour", "day", "month")
 
 
-def _grain_rows(hour: Column, flags: Mapping[str, Column] | None = None,
-                grains: tuple[str, ...] = ALL_GRAINS) -> Column:
-    """inline() argument giving (grain, period[, f]) for each requested grain."""
-    periods = {"hour": hour, "day": F.substring(hour, 1, 8), "month": F.substring(hour, 1, 6)}
-    rows = []
-    for grain in grains:
-        period = periods[grain]
-        fields = [F.lit(grain).alias("grain"), period.alias("period")]
-        if flags is not None:
-            fields.append(flags[grain].alias("f"))
-        rows.append(F.struct(*fields))
-    return F.inline(F.array(*rows))
+def hourly_groups(clicks: DataFrame, dims: tuple[str, ...]) -> DataFrame:
+    """What the reports need of widened clicks, in one pass over them.
+
+    Page-view rows have a null ``user_id``: ``pv`` per channel, ``dims`` and
+    hour. Visitor rows have null ``dims``: the ``first`` click per visitor,
+    channel and hour, with its ``dims``.
+    """
+    keys = ["user_id", "channel_id", "hour_key", *dims]
+    sets = [["user_id", "channel_id", "hour_key"], ["channel_id", "hour_key", *dims]]
+    return clicks.groupingSets(sets, *keys).agg(F.sum("hits").alias("pv"), F.min(F.struct(*CLICK_ORDER, *dims)).alias("first"))
 
 
-def measure_rows(clicks: DataFrame, dims: tuple[str, ...],
+def measure_rows(groups: DataFrame, dims: tuple[str, ...],
                  history: DataFrame | None = None,
                  grains: tuple[str, ...] = ALL_GRAINS) -> DataFrame:
-    """Partial report rows, before grouping.
+    """Partial report rows of ``hourly_groups``: ``channel_id, *dims, grain,
+    period, pv, uv, new_count, old_count``.
 
-    ``clicks`` must be widened. Returns ``channel_id, *dims, grain, period,
-    pv, uv, new_count, old_count``: one row per hourly page-view group per
-    grain, and one per first-in-period visitor per grain.
+    One row per page-view group and grain, and one per visitor who is first
+    in a period. Page-view rows need no windows; a hash spreads them.
     """
+    is_view = F.col("user_id").isNull()
+    spread = F.when(is_view, F.hash("hour_key", *dims)).otherwise(0)
+    flagged = flag_firsts(groups.withColumn("spread", spread), history, group=("spread",))
     zero = F.lit(0).cast("bigint")
-    pv_hour = clicks.groupBy("channel_id", *dims, "hour_key").agg(F.sum("hits").alias("pv"))
-    pv_rows = pv_hour.select("channel_id", *dims, _grain_rows(F.col("hour_key"), grains=grains), "pv").select(
-        "channel_id", *dims, "grain", "period", "pv",
-        zero.alias("uv"), zero.alias("new_count"), zero.alias("old_count"))
-    firsts = hour_firsts(clicks, carry=dims, history=history)
-    flags = {"hour": F.col("is_hour_new"), "day": F.col("is_day_new"), "month": F.col("is_month_new")}
-    uv_rows = (firsts.select("channel_id", *[F.col(f"first.{d}").alias(d) for d in dims], "is_new",
-                             _grain_rows(F.col("hour_key"), flags, grains))
-               .filter(F.col("f") == 1)
-               .select("channel_id", *dims, "grain", "period", zero.alias("pv"),
-                       F.lit(1).cast("bigint").alias("uv"),
-                       F.col("is_new").cast("bigint").alias("new_count"),
-                       (1 - F.col("is_new")).cast("bigint").alias("old_count")))
-    return pv_rows.unionByName(uv_rows)
+
+    def rows(pv: Column, flagged_in) -> Column:
+        return F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(f"{grain}_key").alias("period"), pv.alias("pv"),
+                                  *[c.cast("bigint").alias(m) for c, m in zip(flagged_in(grain), MEASURES[1:])])
+                         for grain in grains])
+
+    views = rows(F.col("pv"), lambda grain: (zero, zero, zero))
+    visitors = rows(zero, lambda grain: (F.col(f"is_{grain}_new"), F.col("is_new"), 1 - F.col("is_new")))
+    return flagged.select(
+        "channel_id", *[F.when(is_view, F.col(d)).otherwise(F.col(f"first.{d}")).alias(d) for d in dims],
+        F.inline(F.when(is_view, views).otherwise(F.filter(visitors, lambda row: row["uv"] == 1))))
 
 
 def traffic_report(clicks: DataFrame, dim: str | None = None,
@@ -99,21 +96,25 @@ def traffic_report(clicks: DataFrame, dim: str | None = None,
     the period, so summing a breakdown over its values gives the channel row.
     """
     dims = (dim,) if dim else ()
-    rows = measure_rows(clicks, dims, history, grains)
+    rows = measure_rows(hourly_groups(clicks, dims), dims, history, grains)
     keys = ["channel_id", *dims, "grain", "period"]
     return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
 def click_reports(clicks: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """All six stored reports in long form (``REPORT_COLUMNS``).
+    """All six stored reports in long form (``REPORT_COLUMNS``)."""
+    return report_rows(measure_rows(hourly_groups(clicks, REPORT_DIMS), REPORT_DIMS, history))
+
+
+def report_rows(rows: DataFrame) -> DataFrame:
+    """All six stored reports of ``measure_rows`` over ``REPORT_DIMS``.
 
     ``channel`` holds all-time page views per channel; ``channel_pvuv`` and
     ``channel_freshness`` are the channel-level rows of each grain and
     period; the three breakdowns carry their value in ``dim``. Measures a
     report does not keep are null.
     """
-    dims = tuple(BREAKDOWNS.values())
-    rows = measure_rows(clicks, dims, history)
+    dims = REPORT_DIMS
     base = ["channel_id", "grain", "period"]
     # One extra set (channel, grain) gives all-time page views per channel
     # from the month rows, so the clicks are read once for every report.
@@ -148,11 +149,44 @@ def click_reports(clicks: DataFrame, history: DataFrame | None = None) -> DataFr
     return grouped.select(F.inline(emitted))
 
 
+def merge_reports(rows: DataFrame) -> DataFrame:
+    """Add up report rows of several batches by key; a null value and an empty one stay apart."""
+    keys = [c for c in REPORT_COLUMNS if c not in MEASURES]
+    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def merge_first_visits(groups: DataFrame) -> DataFrame:
+    """Visitor rows of several ``hourly_groups``, one per visitor, channel and hour."""
+    return groups.groupBy("user_id", "channel_id", "hour_key").agg(F.min("first").alias("first"))
+
+
+def report_changes(clicks: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """What new clicks add to the reports, and their own first visits to store.
+
+    ``stored`` holds the first visits of all earlier clicks. For each visitor
+    and channel among the new clicks, the counts that their earlier visits gave
+    are taken back and counted anew with the new ones, so a click that arrives
+    late corrects the rows that a later click had filled.
+    """
+    groups = hourly_groups(clicks, REPORT_DIMS)
+    visits = groups.filter(F.col("user_id").isNotNull()).select("user_id", "channel_id", "hour_key", "first")
+    if stored is None:
+        return report_rows(measure_rows(groups, REPORT_DIMS)), visits
+    pairs = clicks.select("user_id", "channel_id").distinct()
+    earlier = stored.join(pairs, ["user_id", "channel_id"], "left_semi")
+    no_views = {"pv": F.lit(0).cast("bigint")} | {d: F.lit(None).cast("string") for d in REPORT_DIMS}
+    views = groups.filter(F.col("user_id").isNull())
+    anew = merge_first_visits(earlier.unionByName(visits)).withColumns(no_views)
+    counted = measure_rows(views.unionByName(anew), REPORT_DIMS)
+    taken_back = measure_rows(earlier.withColumns(no_views), REPORT_DIMS).withColumns({m: -F.col(m) for m in MEASURES})
+    return report_rows(counted.unionByName(taken_back)), visits
+
+
 def counter_row_key(report: Column, channel_id: Column, dim: Column, period: Column) -> Column:
     """Stored row key of a report row: ``c``, ``c:period``, ``c:area:period``,
-    ``c:period:network`` or ``c:period:browser`` (a null dim is written as
-    an empty segment)."""
-    d = F.coalesce(dim, F.lit(""))
+    ``c:period:network`` or ``c:period:browser``. A null dim is written as
+    the text ``null``, an empty one as nothing."""
+    d = F.coalesce(dim, F.lit("null"))
     return (F.when(report == CHANNEL, channel_id)
             .when(report.isin(CHANNEL_PVUV, CHANNEL_FRESHNESS), F.concat_ws(":", channel_id, period))
             .when(report == "channel_area", F.concat_ws(":", channel_id, d, period))
@@ -160,11 +194,12 @@ def counter_row_key(report: Column, channel_id: Column, dim: Column, period: Col
 
 
 def to_counters(reports: DataFrame) -> DataFrame:
-    """Report rows in the stored counter layout (``COUNTER_COLUMNS``)."""
+    """Report rows in the stored counter layout (``COUNTER_COLUMNS``); the
+    value ``null`` has the same key as a missing one and counts as missing."""
     return reports.select(
         F.col("report").alias("table_name"),
         counter_row_key(F.col("report"), F.col("channel_id"), F.col("dim"), F.col("period")).alias("row_key"),
-        "channel_id", "dim", "period", *MEASURES)
+        "channel_id", F.nullif("dim", F.lit("null")).alias("dim"), "period", *MEASURES)
 
 
 def _stored_only(table: Column, measure: str, value: Column) -> Column:

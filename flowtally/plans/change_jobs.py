@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowtally.operators import changes as cg
+from flowtally.plans import changes as views
 from flowtally.plans.changes import binlog_entries, change_messages
 from flowtally.session import new_run_dir
 from flowtally.sources.messages import write_messages
@@ -22,7 +23,7 @@ def run_mirror(messages: DataFrame, out_dir: str) -> dict[str, str]:
         (decoded.filter(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
          .dropDuplicates(["msg_partition", "msg_offset"]).write.mode("overwrite").parquet(f"{out_dir}/rejects"))
         changes = decoded.filter(F.col("reason").isNull()).select(*cg.CHANGE_COLUMNS)
-        cells = cg.apply_mutations(cg.to_mutations(changes))
+        cells = cg.apply_mutations(cg.cell_writes(changes))
         cells.write.mode("overwrite").partitionBy("target_table").parquet(f"{out_dir}/mirror")
     finally:
         decoded.unpersist()
@@ -49,3 +50,19 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     captured.select(*cg.CAPTURE_COLUMNS).write.mode("overwrite").parquet(f"{out}/rows")
     captured.unpersist()
     return spark.read.parquet(f"{out}/rows")
+
+
+def _as_table(rows: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    path = f"{new_run_dir(spark, name)}/{name}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def goods_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed goods table as it stands after all changes, and return it."""
+    return _as_table(views.goods_current(spark, data_dir), spark, "goods")
+
+
+def member_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current member table, and return it."""
+    return _as_table(views.member_current(spark, data_dir), spark, "member")

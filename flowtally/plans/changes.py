@@ -47,7 +47,7 @@ def to_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cells of every mirror table from the whole change topic."""
-    return cg.apply_mutations(cg.to_mutations(parse_changes(spark, data_dir)))
+    return cg.apply_mutations(cg.cell_writes(parse_changes(spark, data_dir)))
 
 
 def mirror_row_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def mirror_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror cells as they stood at ``AS_OF_MS``: later changes are ignored
     even when they arrived earlier."""
     changes = parse_changes(spark, data_dir).filter(F.col("event_ms") <= F.lit(AS_OF_MS))
-    return cg.apply_mutations(cg.to_mutations(changes))
+    return cg.apply_mutations(cg.cell_writes(changes))
 
 
 def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def goods_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods dump with every later goods change applied, typed."""
     snapshot = read_table(spark, data_dir, "goods_snapshot").select(*GOODS_COLUMNS)
     seeded = cg.snapshot_mutations(snapshot, "goods_id", GOODS_TABLE)
-    changes = cg.to_mutations(parse_changes(spark, data_dir)).filter(F.col("target_table") == GOODS_TABLE)
+    changes = cg.cell_writes(parse_changes(spark, data_dir)).filter(F.col("target_table") == GOODS_TABLE)
     cells = cg.apply_mutations(seeded.unionByName(changes))
     text = cg.pivot_cells(cells, GOODS_COLUMNS[1:])
 
@@ -136,7 +136,7 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current member mirror built straight from the decoded log entries."""
     captured = cg.capture_changes(binlog_entries(spark, data_dir)).filter(F.col("table_name") == "member")
-    cells = cg.apply_mutations(cg.to_mutations(cg.captured_as_changes(captured)))
+    cells = cg.apply_mutations(cg.cell_writes(cg.captured_as_changes(captured)))
     text = cg.pivot_cells(cells, MEMBER_COLUMNS[1:])
     return text.select(F.col("row_key").alias("member_id"), *MEMBER_COLUMNS[1:])
 

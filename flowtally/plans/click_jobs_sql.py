@@ -169,8 +169,8 @@ INCREMENTAL_COUNTERS_SQL = VALID_CLICKS.replace("""), flagged AS (""", """), sto
   SELECT report AS table_name,
          CASE WHEN report = 'channel' THEN channel_id
               WHEN report IN ('channel_pvuv', 'channel_freshness') THEN channel_id || ':' || period
-              WHEN report = 'channel_area' THEN channel_id || ':' || coalesce(dim, '') || ':' || period
-              ELSE channel_id || ':' || period || ':' || coalesce(dim, '') END AS row_key,
+              WHEN report = 'channel_area' THEN channel_id || ':' || coalesce(dim, 'null') || ':' || period
+              ELSE channel_id || ':' || period || ':' || coalesce(dim, 'null') END AS row_key,
          channel_id, dim, period, pv, uv, new_count, old_count
   FROM reports
 ), merged AS (

@@ -184,3 +184,33 @@ SELECT channel_id,
        CAST(sum(hits) AS BIGINT) AS clicks
 FROM clicks GROUP BY ALL
 """
+
+ARRIVAL_FLAGS_SQL = VALID_CLICKS + """
+, arrivals AS (
+  SELECT *, max(event_time) OVER (PARTITION BY user_id, channel_id ORDER BY broker_time, msg_partition, msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM clicks
+)
+SELECT msg_partition, msg_offset, user_id, channel_id, event_time,
+       CAST(seen IS NULL AS INTEGER) AS is_new,
+       CAST(seen IS NULL OR hour_key > strftime(seen, '%Y%m%d%H') AS INTEGER) AS is_hour_new,
+       CAST(seen IS NULL OR day_key > strftime(seen, '%Y%m%d') AS INTEGER) AS is_day_new,
+       CAST(seen IS NULL OR month_key > strftime(seen, '%Y%m') AS INTEGER) AS is_month_new
+FROM arrivals
+"""
+
+DAILY_WINDOW_COUNTS_SQL = VALID_CLICKS + """
+, timed AS (
+  SELECT channel_id, hits, CAST(broker_time AS DATE) AS day, epoch_ms(event_time) AS ms,
+         epoch_ms(event_time) // 3000 * 3000 AS start_ms
+  FROM clicks
+), days AS (
+  SELECT day, max(max(ms)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS watermark
+  FROM timed GROUP BY day
+)
+SELECT channel_id, epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 3000) AS window_end,
+       CAST(sum(hits) AS BIGINT) AS clicks
+FROM timed JOIN days USING (day)
+WHERE (watermark IS NULL OR start_ms + 3000 > watermark) AND start_ms + 3000 <= (SELECT max(ms) - 2000 FROM timed)
+GROUP BY channel_id, start_ms
+"""
