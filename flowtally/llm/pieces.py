@@ -30,7 +30,7 @@ from flowtally.llm.texts import text_function
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 _CLOSED = (0, -inf)
 _UNIGRAM, _NORMAL, _UNKNOWN, _BYTE, _USER = 1, 1, 2, 6, 4
@@ -97,7 +97,7 @@ class Transducer:
     def _may_follow(self, before: str, piece: str) -> bool:
         known = self.follows.get((before, piece))
         if known is None:
-            if len(self.follows) >= 4 * CACHED_WORDS:
+            if len(self.follows) >= 2 * CACHED_WORDS:
                 self.follows.clear()
             known = self._merged(before + piece) == ([before, piece] if before else [piece])
             self.follows[before, piece] = known
@@ -159,28 +159,43 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return text_function(lambda: _encoder(vocabulary), "ids array<int>")(text)["ids"]
 
 
+def _decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
+    surface = vocabulary.surfaces.__getitem__
+    return lambda ids: b"".join(map(surface, ids)).removeprefix(b" ").decode(errors="replace")
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ids stand for, without the space put in front; null becomes the empty text.
 
     Control pieces have no text. Decoding an encoded text gives that text back,
     but for the space mark itself, which becomes a space.
     """
-    surfaces = vocabulary.surfaces
-
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        text_of = _decoder(vocabulary)
         for batch in batches:
-            texts = (b"".join(map(surfaces.__getitem__, row.values.to_pylist() if row.is_valid else ())) for row in batch)
-            yield pa.array((text.removeprefix(b" ").decode(errors="replace") for text in texts), pa.string(), size=len(batch))
+            yield pa.array((text_of(row.as_py() or []) for row in batch), pa.string(), size=len(batch))
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return arrow_udf(apply, "string")(ids)
 
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: its piece ids, their number, and whether they decode to the text."""
-    ids = docs.select(doc_id, F.coalesce(text, F.lit("")).alias("body")).withColumn("piece_ids", encode(F.col("body"), vocabulary))
-    return ids.select(doc_id, "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                      (decode(F.col("piece_ids"), vocabulary) == F.col("body")).alias("round_trip"))
+    """Per document: its piece ids, their number, and whether they decode to the text.
+
+    One function does both, so that a task needs one Python process and moves each text once.
+    """
+    def make() -> Callable[[bytes], tuple[np.ndarray, bool]]:
+        ids_of, text_of = _encoder(vocabulary), _decoder(vocabulary)
+
+        def check(body: bytes) -> tuple[np.ndarray, bool]:
+            ids, = ids_of(body)
+            return ids, text_of(ids.tolist()) == body.decode()
+
+        return check
+
+    found = docs.select(doc_id, text_function(make, "ids array<int>, same boolean")(F.col(text)).alias("found"))
+    return found.select(doc_id, F.col("found.ids").alias("piece_ids"), F.size("found.ids").cast("long").alias("n_pieces"),
+                        F.col("found.same").alias("round_trip"))
 
 
 def encoded_corpus(spark, data_dir: str) -> DataFrame:
