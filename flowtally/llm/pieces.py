@@ -9,6 +9,10 @@ In a unigram model an arc costs minus the piece's score. A byte-pair model has n
 such costs, but its result is the only path on which every piece and every two
 neighbours stay as they are when merged again; so an arc costs nothing after a
 piece that it may follow, and is closed after others. Both give the library's ids.
+
+All words of a few megabytes of text advance through the transducer together, one
+character at a time, as numpy arrays. A text without any spaces is a single word:
+right, but slower.
 """
 
 from __future__ import annotations
@@ -26,13 +30,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import sentencepiece_model_pb2
 
-from flowtally.llm.texts import text_function
-
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
+GROUP_BYTES = 4_000_000
 
-_CLOSED = (0, -inf)
 _UNIGRAM, _NORMAL, _UNKNOWN, _BYTE, _USER = 1, 1, 2, 6, 4
 
 
@@ -68,95 +70,217 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(scores, byte_ids, surfaces, model.trainer_spec.model_type == _UNIGRAM)
 
 
+class Table:
+    """Numbers by integer key, for whole arrays of keys; a missing key gives ``default``."""
+
+    def __init__(self, entries: dict[int, float], default: float, kind: type):
+        keys = np.fromiter(entries, np.int32, len(entries))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.int32(2**31 - 1))
+        self.values = np.append(np.fromiter(entries.values(), kind, len(entries))[order], kind(default))
+        self.default = kind(default)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.values[at], self.default)
+
+
 class Transducer:
-    """Encodes words by their path of least cost."""
+    """Encodes many words at once by their paths of least cost."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.scores, self.byte_ids, self.unigram = vocabulary.scores, vocabulary.byte_ids, vocabulary.unigram
-        self.prefixes = {piece[:end] for piece in self.scores for end in range(1, len(piece))}
-        self.unknown_cost = 10 - min((score for _, score in self.scores.values()), default=0)
-        self.follows: dict[tuple[str, str], bool] = {}
-
-    def _score(self, piece: str) -> float:
-        return self.scores.get(piece, _CLOSED)[1]
-
-    def _merged(self, pair: str) -> list[str]:
-        """A string as byte-pair merging leaves it: the best-scored neighbours join first, from the left."""
-        parts = list(pair)
-        join = [self._score(a + b) for a, b in pairwise(parts)]
-        while join and (best := max(join)) > -inf:
-            at = join.index(best)
+        scores = self.scores = vocabulary.scores
+        self.unigram, self.byte_ids = vocabulary.unigram, np.array(vocabulary.byte_ids, np.int32)
+        self.size = len(vocabulary.surfaces)
+        self.cost = np.zeros(self.size)
+        self.unknown_cost = 10 - min((score for _, score in scores.values()), default=0)
+        letters = sorted({letter for piece in scores for letter in piece})
+        if not scores.keys() >= set(letters):
+            raise ValueError("a character of a piece is not a piece itself")
+        self.letters = np.zeros(0x110000, np.int32)
+        self.letters[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
+        self._add_arcs()
+        if self.unigram:
+            for i, score in scores.values():
+                self.cost[i] = -score
+        else:
+            self._add_merges()
+
+    def _add_arcs(self) -> None:
+        """Number the beginnings of pieces as states; a letter leads from one to the next."""
+        states, steps = {"": 0}, {}
+        for piece in self.scores:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in states:
+                    states[piece[:end]] = len(states)
+                    steps[states[piece[:end - 1]], int(self.letters[ord(piece[end - 1])])] = states[piece[:end]]
+        self.width = int(self.letters.max()) + 1
+        if max(len(states) * self.width, self.size ** 2) >= 2**31:
+            raise ValueError("the vocabulary is too large")
+        self.steps = Table({state * self.width + letter: to for (state, letter), to in steps.items()}, -1, np.int32)
+        self.piece = np.full(len(states), -1, np.int32)
+        for piece, (i, _) in self.scores.items():
+            self.piece[states[piece]] = i
+
+    def _add_merges(self) -> None:
+        """For byte-pair models: when each piece is made, of which two, and what any two neighbours become."""
+        scores, joins = self.scores, {}
+        self.made = np.full(self.size, -inf)
+        self.left, self.right = np.zeros((2, self.size), np.int32)
+        for piece, (i, score) in scores.items():
+            for cut in range(1, len(piece)):
+                if piece[:cut] in scores and piece[cut:] in scores:
+                    joins[scores[piece[:cut]][0] * self.size + scores[piece[cut:]][0]] = -score
+            if len(piece) > 1:
+                halves = self._last_merge(piece)
+                if halves:
+                    self.made[i] = -score
+                    self.left[i], self.right[i] = (scores[half][0] for half in halves)
+                else:
+                    self.piece[self.piece == i] = -1
+        self.joins = Table(joins, inf, np.float64)
+
+    def _last_merge(self, piece: str) -> list[str] | None:
+        """The two parts that merging joins last, or None if it never makes this piece."""
+        parts = list(piece)
+        while len(parts) > 2:
+            made = [self.scores.get(a + b, (0, -inf))[1] for a, b in pairwise(parts)]
+            best = max(made)
+            if best == -inf:
+                return None
+            at = made.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del join[at]
-            if at:
-                join[at - 1] = self._score(parts[at - 1] + parts[at])
-            if at < len(join):
-                join[at] = self._score(parts[at] + parts[at + 1])
         return parts
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        known = self.follows.get((before, piece))
-        if known is None:
-            if len(self.follows) >= 2 * CACHED_WORDS:
-                self.follows.clear()
-            known = self._merged(before + piece) == ([before, piece] if before else [piece])
-            self.follows[before, piece] = known
-        return known
-
-    def encode(self, word: str) -> list[int]:
-        """Ids of a piece of text in which no vocabulary piece crosses either end."""
-        scores, size = self.scores, len(word)
-        best: list[tuple[float, int, str]] = [(0.0, 0, ""), *[(inf, 0, "")] * size]
-        for start in range(size):
-            cost, _, before = best[start]
-            if cost == inf:
-                continue
-            if word[start] not in scores:
-                best[start + 1] = min(best[start + 1], (cost + self.unknown_cost, start, ""))
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                known = scores.get(piece)
-                if known is None:
-                    if piece not in self.prefixes:
-                        break
-                    continue
-                total = cost - known[1] if self.unigram else cost
-                if total < best[end][0] and (self.unigram or self._may_follow(before, piece)):
-                    best[end] = (total, start, piece)
-        ids: list[int] = []
-        end = len(word)
-        while end:
-            _, start, piece = best[end]
-            ids += [scores[piece][0]] if piece else [self.byte_ids[b] for b in reversed(word[start:end].encode())]
-            end = start
-        return ids[::-1]
-
-
-def _encoder(vocabulary: Vocabulary) -> Callable[[bytes], tuple[np.ndarray]]:
+    def _may_follow(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether merging leaves the border between pieces x and y alone.
+
+        Goes back in time from the finished pieces: of the two parts at the
+        border, the one made later is taken apart. The border is lost if the two
+        would have joined before either became part of something else.
+        """
+        apart, at = np.ones(len(x), bool), np.arange(len(x))
+        x_until, y_until = np.full(len(x), inf), np.full(len(x), inf)
+        while len(at):
+            joined = self.joins[x * self.size + y]
+            lost = (joined < x_until) & (joined <= y_until)
+            apart[at[lost]] = False
+            on = ~lost & (np.maximum(self.made[x], self.made[y]) > -inf)
+            at, x, y, x_until, y_until = at[on], x[on], y[on], x_until[on], y_until[on]
+            x_made, y_made = self.made[x], self.made[y]
+            later = x_made > y_made
+            x_until, y_until = np.where(later, x_made, x_until), np.where(later, y_until, y_made)
+            x, y = np.where(later, self.right[x], x), np.where(later, y, self.left[y])
+        return apart
+
+    def _arcs(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every arc; -1 is the piece of a character that falls back to bytes."""
+        start = np.flatnonzero(letters == 0)
+        found = [(start, start + 1, np.full(len(start), -1, np.int32))]
+        start, length = np.flatnonzero(letters > 0), 0
+        state = np.zeros(len(start), np.int32)
+        while len(start):
+            letter = letters[start + length]
+            state = np.where(letter > 0, self.steps[state * self.width + letter], -1)
+            length += 1
+            start, state = start[state >= 0], state[state >= 0]
+            piece = self.piece[state]
+            found.append((start[piece >= 0], start[piece >= 0] + length, piece[piece >= 0]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids, as int32 bytes, of pieces of text in which no vocabulary piece crosses either end."""
+        if not words:
+            return []
+        # Every word is followed by a place for its last node, which no arc leaves.
+        codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        last = np.cumsum(sizes + 1) - 1
+        first = last - sizes
+        letters = self.letters[codes]
+        letters[last] = -1
+        start, end, piece = self._arcs(letters)
+        depth = (np.arange(len(codes)) - np.repeat(first, sizes + 1)).astype(np.min_scalar_type(sizes.max()))
+        order = np.argsort(depth[start], kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        edges = np.append(0, np.cumsum(np.bincount(depth[start])))
+        cost, back, by = np.full(len(codes), inf), np.zeros(len(codes), np.int64), np.full(len(codes), -1, np.int32)
+        cost[first] = 0
+        for low, high in pairwise(edges):
+            a, b, p = start[low:high], end[low:high], piece[low:high]
+            total = cost[a] + np.where(p < 0, self.unknown_cost, self.cost[p])
+            better = total < cost[b]
+            a, b, p, total = a[better], b[better], p[better], total[better]
+            if not self.unigram:
+                open_ = (by[a] < 0) | (p < 0)
+                open_[~open_] = self._may_follow(by[a[~open_]], p[~open_])
+                a, b, p, total = a[open_], b[open_], p[open_], total[open_]
+            cost[b], back[b], by[b] = total, a, p
+        used, node = np.zeros(len(codes), bool), last[sizes > 0]
+        while len(node):
+            used[node] = True
+            node = back[node]
+            node = node[depth[node] > 0]
+        return self._ids(codes, np.flatnonzero(used), back, by, last)
+
+    def _ids(self, codes: np.ndarray, nodes: np.ndarray, back: np.ndarray, by: np.ndarray, last: np.ndarray) -> list[bytes]:
+        """Read the ids off the used nodes, word by word."""
+        ids, letter = by[nodes].astype(np.int32), codes[back[nodes]]
+        unknown = ids < 0
+        counts = np.where(unknown, 1 + (letter >= 0x80) + (letter >= 0x800) + (letter >= 0x10000), 1)
+        spelled = letter[unknown].tobytes().decode("utf-32-le").encode()
+        ids = np.repeat(ids, counts)
+        ids[np.repeat(unknown, counts)] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
+        ends = 4 * np.append(0, np.cumsum(counts))[np.searchsorted(nodes, last, "right")]
+        whole = ids.tobytes()
+        return [whole[low:high] for low, high in pairwise([0, *ends.tolist()])]
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[bytes]]:
     transducer = Transducer(vocabulary)
     crossing = any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.scores)
-    words = re.compile(rf"(?s).+" if crossing else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+    words = re.compile(r"(?s).+" if crossing else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
     known: dict[str, bytes] = {}
 
-    def encode(text: bytes) -> tuple[np.ndarray]:
-        parts = []
-        for word in words.findall(f" {text.decode()}".replace(" ", SPACE)) if text else ():
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                ids = np.array(transducer.encode(word), np.int32).tobytes()
-                if len(word) < 100:
-                    known[word] = ids
-            parts.append(ids)
-        return (np.frombuffer(b"".join(parts), np.int32),)
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [words.findall(f" {text}".replace(" ", SPACE)) if text else [] for text in texts]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = list(set().union(*split) - known.keys())
+        known.update(zip(new, transducer.encode(new)))
+        return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
     return encode
 
 
+def _groups(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """Texts in order, in groups of some megabytes; null becomes the empty text."""
+    group, size = [], 0
+    for batch in batches:
+        for value in batch:
+            group.append(value.as_py() or "")
+            size += len(group[-1])
+            if size >= GROUP_BYTES:
+                yield group
+                group, size = [], 0
+        yield group
+        group, size = [], 0
+
+
+def _lists(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a text's pieces; an empty or null text has none."""
-    return text_function(lambda: _encoder(vocabulary), "ids array<int>")(text)["ids"]
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of = _encoder(vocabulary)
+        for group in _groups(batches):
+            yield _lists(ids_of(group))
+
+    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return arrow_udf(apply, "array<int>")(text)
 
 
 def _decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
@@ -184,16 +308,16 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "do
 
     One function does both, so that a task needs one Python process and moves each text once.
     """
-    def make() -> Callable[[bytes], tuple[np.ndarray, bool]]:
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of, text_of = _encoder(vocabulary), _decoder(vocabulary)
+        for group in _groups(batches):
+            ids = ids_of(group)
+            same = [text_of(np.frombuffer(found, np.int32).tolist()) == text for found, text in zip(ids, group)]
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["ids", "same"])
 
-        def check(body: bytes) -> tuple[np.ndarray, bool]:
-            ids, = ids_of(body)
-            return ids, text_of(ids.tolist()) == body.decode()
-
-        return check
-
-    found = docs.select(doc_id, text_function(make, "ids array<int>, same boolean")(F.col(text)).alias("found"))
+    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    both = arrow_udf(apply, "ids array<int>, same boolean").asNondeterministic()
+    found = docs.select(doc_id, both(F.col(text)).alias("found"))
     return found.select(doc_id, F.col("found.ids").alias("piece_ids"), F.size("found.ids").cast("long").alias("n_pieces"),
                         F.col("found.same").alias("round_trip"))
 
