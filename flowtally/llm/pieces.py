@@ -35,7 +35,7 @@ SPACE = "▁"
 CACHED_WORDS = 200_000
 GROUP_BYTES = 4_000_000
 
-_UNIGRAM, _NORMAL, _UNKNOWN, _BYTE, _USER = 1, 1, 2, 6, 4
+_UNIGRAM, _NORMAL, _BYTE, _USER = 1, 1, 6, 4
 
 
 @dataclass(frozen=True)
@@ -85,11 +85,27 @@ class Table:
         return np.where(self.keys[at] == keys, self.values[at], self.default)
 
 
+def _last_merge(piece: str, scores: dict[str, tuple[int, float]]) -> list[str] | None:
+    """The two parts that merging joins last, or None if it never makes this piece."""
+    parts = list(piece)
+    while len(parts) > 2:
+        made = [scores.get(a + b, (0, -inf))[1] for a, b in pairwise(parts)]
+        best = max(made)
+        if best == -inf:
+            return None
+        at = made.index(best)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 class Transducer:
-    """Encodes many words at once by their paths of least cost."""
+    """Encodes many words at once by their paths of least cost.
+
+    Built once, on the driver; tasks receive its arrays.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        scores = self.scores = vocabulary.scores
+        scores = vocabulary.scores
         self.unigram, self.byte_ids = vocabulary.unigram, np.array(vocabulary.byte_ids, np.int32)
         self.size = len(vocabulary.surfaces)
         self.cost = np.zeros(self.size)
@@ -99,17 +115,19 @@ class Transducer:
             raise ValueError("a character of a piece is not a piece itself")
         self.letters = np.zeros(0x110000, np.int32)
         self.letters[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
-        self._add_arcs()
+        crossing = any(SPACE in piece.lstrip(SPACE) for piece in scores)
+        self.words = re.compile(r"(?s).+" if crossing else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        self._add_arcs(scores)
         if self.unigram:
             for i, score in scores.values():
                 self.cost[i] = -score
         else:
-            self._add_merges()
+            self._add_merges(scores)
 
-    def _add_arcs(self) -> None:
+    def _add_arcs(self, scores: dict[str, tuple[int, float]]) -> None:
         """Number the beginnings of pieces as states; a letter leads from one to the next."""
         states, steps = {"": 0}, {}
-        for piece in self.scores:
+        for piece in scores:
             for end in range(1, len(piece) + 1):
                 if piece[:end] not in states:
                     states[piece[:end]] = len(states)
@@ -119,12 +137,12 @@ class Transducer:
             raise ValueError("the vocabulary is too large")
         self.steps = Table({state * self.width + letter: to for (state, letter), to in steps.items()}, -1, np.int32)
         self.piece = np.full(len(states), -1, np.int32)
-        for piece, (i, _) in self.scores.items():
+        for piece, (i, _) in scores.items():
             self.piece[states[piece]] = i
 
-    def _add_merges(self) -> None:
+    def _add_merges(self, scores: dict[str, tuple[int, float]]) -> None:
         """For byte-pair models: when each piece is made, of which two, and what any two neighbours become."""
-        scores, joins = self.scores, {}
+        joins = {}
         self.made = np.full(self.size, -inf)
         self.left, self.right = np.zeros((2, self.size), np.int32)
         for piece, (i, score) in scores.items():
@@ -132,7 +150,7 @@ class Transducer:
                 if piece[:cut] in scores and piece[cut:] in scores:
                     joins[scores[piece[:cut]][0] * self.size + scores[piece[cut:]][0]] = -score
             if len(piece) > 1:
-                halves = self._last_merge(piece)
+                halves = _last_merge(piece, scores)
                 if halves:
                     self.made[i] = -score
                     self.left[i], self.right[i] = (scores[half][0] for half in halves)
@@ -140,18 +158,6 @@ class Transducer:
                     self.piece[self.piece == i] = -1
         self.joins = Table(joins, inf, np.float64)
 
-    def _last_merge(self, piece: str) -> list[str] | None:
-        """The two parts that merging joins last, or None if it never makes this piece."""
-        parts = list(piece)
-        while len(parts) > 2:
-            made = [self.scores.get(a + b, (0, -inf))[1] for a, b in pairwise(parts)]
-            best = max(made)
-            if best == -inf:
-                return None
-            at = made.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def _may_follow(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Whether merging leaves the border between pieces x and y alone.
 
@@ -236,14 +242,11 @@ class Transducer:
         return [whole[low:high] for low, high in pairwise([0, *ends.tolist()])]
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[bytes]]:
-    transducer = Transducer(vocabulary)
-    crossing = any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.scores)
-    words = re.compile(r"(?s).+" if crossing else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+def _encoder(transducer: Transducer) -> Callable[[list[str]], list[bytes]]:
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [words.findall(f" {text}".replace(" ", SPACE)) if text else [] for text in texts]
+        split = [transducer.words.findall(f" {text}".replace(" ", SPACE)) if text else [] for text in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
         new = list(set().union(*split) - known.keys())
@@ -274,8 +277,10 @@ def _lists(ids: list[bytes]) -> pa.Array:
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a text's pieces; an empty or null text has none."""
+    transducer = Transducer(vocabulary)
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _encoder(vocabulary)
+        ids_of = _encoder(transducer)
         for group in _groups(batches):
             yield _lists(ids_of(group))
 
@@ -283,8 +288,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return arrow_udf(apply, "array<int>")(text)
 
 
-def _decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
-    surface = vocabulary.surfaces.__getitem__
+def _decoder(surfaces: list[bytes]) -> Callable[[list[int]], str]:
+    surface = surfaces.__getitem__
     return lambda ids: b"".join(map(surface, ids)).removeprefix(b" ").decode(errors="replace")
 
 
@@ -295,7 +300,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     but for the space mark itself, which becomes a space.
     """
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text_of = _decoder(vocabulary)
+        text_of = _decoder(vocabulary.surfaces)
         for batch in batches:
             yield pa.array((text_of(row.as_py() or []) for row in batch), pa.string(), size=len(batch))
 
@@ -308,8 +313,10 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "do
 
     One function does both, so that a task needs one Python process and moves each text once.
     """
+    transducer, surfaces = Transducer(vocabulary), vocabulary.surfaces
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of, text_of = _encoder(vocabulary), _decoder(vocabulary)
+        ids_of, text_of = _encoder(transducer), _decoder(surfaces)
         for group in _groups(batches):
             ids = ids_of(group)
             same = [text_of(np.frombuffer(found, np.int32).tolist()) == text for found, text in zip(ids, group)]

@@ -125,6 +125,16 @@ def test_pieces_equal_the_library_and_decode(spark, docs):
     assert all(r.piece_ids == library.encode(TEXTS[r.doc_id] or "") and r.round_trip for r in found) and len(found) == len(TEXTS)
 
 
+def test_any_row_of_pieces_is_merged_like_the_library():
+    """Pieces in random order, and characters that fall back to bytes; made up for the test."""
+    vocabulary = pieces.read_vocabulary()
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    known = [*vocabulary.scores, "\0", "\n", "\U00012345"]
+    texts = ["".join(RANDOM.choices(known, k=6)) for _ in range(5000)] + ["a" * 2000, " " * 300]
+    found = pieces._encoder(pieces.Transducer(vocabulary))(texts)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == library.encode(texts)
+
+
 def test_quality_model_grades_unseen_texts(spark):
     def row(i: int) -> tuple:
         kind = i % 3
