@@ -25,14 +25,15 @@ def _terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> DataFrame:
-    """``term``: 64-bit hashes of the terms that between ``least`` and ``most`` of all documents hold.
+    """``term``: 64-bit hashes of the terms that between ``least`` and ``most`` of all different texts hold.
 
-    A term needs ``least`` of the documents, so there are at most 1 / ``least``
-    times as many terms as an average document has, however many documents there
-    are. Terms of a single document are left out.
+    Copies of a text count once, so a text that is copied often keeps its terms.
+    A term needs ``least`` of the texts, so there are at most 1 / ``least`` times
+    as many terms as an average text has, however many texts there are. Terms of
+    a single text are left out.
     """
-    total = docs.count()
-    return (docs.select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    total = docs.agg(F.count_distinct(F.xxhash64(text))).first()[0]
+    return (docs.select(text).distinct().select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
             .where(F.col("n").between(max(2, least * total), most * total)).select("term"))
 
 

@@ -175,3 +175,12 @@ def test_fingerprints_agree_for_equal_texts_and_partly_for_edits(spark):
     alike = {r.b: r.likeness for r in pairs.select("b", fingerprints.likeness("x", "y").alias("likeness")).collect()}
     assert alike[40] == 1 and alike[41] > 0.8 and max(alike[i] for i in range(1, 40)) < 0.5 and len(alike) == 44
     assert found.where("doc_id IN (42, 43)").select("fingerprint").distinct().count() == 1
+
+
+def test_a_text_copied_to_a_third_of_the_rows_keeps_its_terms(spark):
+    terms = [f"t{i}" for i in range(1000)]
+    texts = [" ".join(RANDOM.sample(terms, 40)) for _ in range(60)]
+    rows = spark.createDataFrame([*enumerate(texts + texts[:1] * 30), (90, texts[0] + " " + texts[1].split()[0])], "doc_id INT, text STRING")
+    found = fingerprints.fingerprints(rows, fingerprints.lexicon(rows)).where("doc_id IN (0, 90)")
+    pair = found.toDF("a", "x").where("a = 0").join(found.toDF("b", "y").where("b = 90"))
+    assert pair.select(fingerprints.likeness("x", "y")).first()[0] > 0.8
