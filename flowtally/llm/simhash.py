@@ -156,19 +156,44 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows with a null id get a component too, whose id is null if no other row is
     in it. Fingerprints are computed once and checkpointed.
     """
+    placed = _placed(docs, doc_id, text, shingle_words, max_bits, segments)
+    components = placed.groupBy("root").agg(F.min("doc").alias("component_id"))
+    return placed.join(components, "root").select(F.col("doc").alias(doc_id), "bits", "component_id")
+
+
+def _placed(docs: DataFrame, doc_id: str, text: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+            segments: int = SEGMENTS) -> DataFrame:
+    """Each row's id ``doc`` and fingerprint ``bits``, with a fingerprint ``root`` that stands for its component."""
     prints = docs.select(F.col(doc_id).alias("doc"), simhash(F.col(text), shingle_words).alias("bits")).checkpoint()
     links = near_links(prints.select("bits").distinct(), max_bits, segments)
     roots = connected_components(links).withColumnRenamed("node", "bits")
-    placed = prints.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    components = placed.groupBy("root").agg(F.min("doc").alias("component_id"))
-    return placed.join(components, "root").select(F.col("doc").alias(doc_id), "bits", "component_id")
+    return prints.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
 
 
 def keep_representatives(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each component, the document with the smallest id stays."""
-    kept = free_name(docs, "kept_id")
-    chosen = near_duplicates(docs, doc_id, text).select(F.col("component_id").alias(kept)).distinct()
-    return docs.join(chosen, docs[doc_id].eqNullSafe(chosen[kept]), "left_semi")
+    """``docs`` without near-duplicates: of each component, one row with the smallest id stays.
+
+    A null id counts as larger than all others. Between rows with equal ids, the
+    smallest fingerprint and then a hash of the whole row decide.
+    """
+    kept, bits = free_name(docs, "kept_id"), free_name(docs, "kept_bits")
+    first = F.min(F.struct(F.col("doc").isNull().alias("without_id"), "doc", "bits")).alias("first")
+    chosen = (_placed(docs, doc_id, text).groupBy("root").agg(first)
+              .select(F.col("first.doc").alias(kept), F.col("first.bits").alias(bits)))
+    repeated = docs.groupBy(F.col(doc_id).alias(kept)).agg(F.count("*").alias("rows")).where("rows > 1").select(kept)
+    if repeated.isEmpty():
+        return docs.join(chosen, docs[doc_id].eqNullSafe(chosen[kept]), "left_semi")
+    repeated = repeated.checkpoint()
+
+    def with_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(ids, rows[doc_id].eqNullSafe(ids[kept]), how)
+
+    several = with_id(docs, repeated, "left_semi").withColumn(bits, simhash(F.col(text)))
+    wanted = chosen.toDF("first_id", "first_bits")
+    several = several.join(wanted, several[doc_id].eqNullSafe(wanted["first_id"]) & (several[bits] == wanted["first_bits"]), "left_semi")
+    row = F.struct(*[several[name] for name in docs.columns])
+    one = several.groupBy(doc_id, bits).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+    return with_id(with_id(docs, repeated, "left_anti"), chosen, "left_semi").union(one)
 
 
 def near_duplicate_report(spark, data_dir: str) -> DataFrame:

@@ -184,3 +184,12 @@ def test_a_text_copied_to_a_third_of_the_rows_keeps_its_terms(spark):
     found = fingerprints.fingerprints(rows, fingerprints.lexicon(rows)).where("doc_id IN (0, 90)")
     pair = found.toDF("a", "x").where("a = 0").join(found.toDF("b", "y").where("b = 90"))
     assert pair.select(fingerprints.likeness("x", "y")).first()[0] > 0.8
+
+
+def test_one_row_of_each_component_stays_where_ids_repeat(spark):
+    one, two, three, four = (prose(60) for _ in range(4))
+    rows = [(1, one), (1, one), (1, two), (2, two), (3, three), (None, three), (None, four), (None, four), (None, one), (4, prose(60))]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING")
+    kept = sorted(simhash.keep_representatives(docs).collect(), key=str)
+    assert kept == sorted(docs.where(F.col("doc_id").isin(3, 4)).collect()
+                          + spark.createDataFrame([(1, one), (1, two), (None, four)], docs.schema).collect(), key=str)
