@@ -27,14 +27,14 @@ OVERLAP = ("n_words bigint, n_hit bigint, items array<string>, "
            "spans array<struct<start: bigint, end: bigint>>")
 
 
-def read_test_items(items: DataFrame, item_id: str = "item_id", text: str = "text") -> list[tuple[str, str]]:
+def read_test_items(items: DataFrame, item_id: str = "item_id", text: str = "text") -> list[tuple[str | None, str]]:
     """The test set as (id, text) pairs on the driver.
 
     The automaton is sent to every task, so the size is checked first: a test
     set of more than ``MAX_TEST_CHARS`` characters raises an error and has to be
-    searched in parts. Items without a text are left out.
+    searched in parts. Items without a text are left out; those without an id stay.
     """
-    rows = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("passage")).dropna()
+    rows = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("passage")).dropna(subset=["passage"])
     size = rows.agg(F.sum(F.length("passage"))).first()[0] or 0
     if size > MAX_TEST_CHARS:
         raise ValueError(f"the test set has {size} characters; search it in parts of at most {MAX_TEST_CHARS}")
@@ -45,12 +45,12 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_LETTERS).split()
 
 
-def _automaton(items: list[tuple[str, str]], size: int) -> ahocorasick.Automaton:
+def _automaton(items: list[tuple[str | None, str]], size: int) -> ahocorasick.Automaton:
     owners: dict[tuple[bytes, ...], set[str]] = {}
     for item, passage in items:
         words = _words(passage.encode())
         for start in range(max(1, len(words) - size + 1) if words else 0):
-            owners.setdefault(tuple(words[start:start + size]), set()).add(item)
+            owners.setdefault(tuple(words[start:start + size]), set()).update({item} - {None})
     automaton = ahocorasick.Automaton()
     for window, found_in in owners.items():
         automaton.add_word(f" {b' '.join(window).decode('latin-1')} ", (len(window), tuple(found_in)))
@@ -59,7 +59,7 @@ def _automaton(items: list[tuple[str, str]], size: int) -> ahocorasick.Automaton
     return automaton
 
 
-def _scanner(items: list[tuple[str, str]], size: int) -> Callable[[bytes], tuple]:
+def _scanner(items: list[tuple[str | None, str]], size: int) -> Callable[[bytes], tuple]:
     automaton = _automaton(items, size)
 
     def scan(text: bytes) -> tuple:
@@ -97,13 +97,13 @@ def _original_spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(chars[::2], chars[1::2], strict=True))
 
 
-def test_overlap(text: Column, items: list[tuple[str, str]], window_words: int = WINDOW_WORDS) -> Column:
+def test_overlap(text: Column, items: list[tuple[str | None, str]], window_words: int = WINDOW_WORDS) -> Column:
     """What a text shares with the test items, as a struct.
 
     ``n_words`` words in the text; ``n_hit`` words inside any occurrence of a
     window of ``window_words`` test words (an item with fewer words is one
     window); ``items`` the ids of items with occurring windows, sorted as
-    strings; ``spans`` the hit passages as character offsets. A null or empty
+    strings, without null ones; ``spans`` the hit passages as character offsets. A null or empty
     text has no words, and items without words match nothing.
     """
     return text_function(lambda: _scanner(items, window_words), OVERLAP)(text)
@@ -119,6 +119,6 @@ def contamination_report(spark, data_dir: str) -> DataFrame:
                     (F.col("found.n_hit") > 0).alias("contaminated"), "found.spans"))
 
 
-def keep_clean(docs: DataFrame, items: list[tuple[str, str]], text: str = "text") -> DataFrame:
+def keep_clean(docs: DataFrame, items: list[tuple[str | None, str]], text: str = "text") -> DataFrame:
     """Rows whose text holds no window of a test item."""
     return keep_where(docs, test_overlap(F.col(text), items), lambda found: found["n_hit"] == 0)

@@ -193,3 +193,12 @@ def test_one_row_of_each_component_stays_where_ids_repeat(spark):
     kept = sorted(simhash.keep_representatives(docs).collect(), key=str)
     assert kept == sorted(docs.where(F.col("doc_id").isin(3, 4)).collect()
                           + spark.createDataFrame([(1, one), (1, two), (None, four)], docs.schema).collect(), key=str)
+
+
+def test_benchmark_items_without_an_id_still_count(spark):
+    items = spark.createDataFrame([(None, "what is the answer"), ("q1", None), ("q2", "something else")], "item_id STRING, text STRING")
+    docs = spark.createDataFrame([(0, "so what is the answer"), (1, "clean")], "doc_id INT, text STRING")
+    found = decontamination.read_test_items(items)
+    hit = docs.select(decontamination.test_overlap(F.col("text"), found).alias("f")).select("f.n_hit", "f.items").collect()
+    assert [tuple(row) for row in hit] == [(4, []), (0, [])]
+    assert [row.doc_id for row in decontamination.keep_clean(docs, found).collect()] == [1]
