@@ -22,6 +22,7 @@ SEED_WORDS = 25
 
 class WordPassages(Matcher):
     """Windows of words, compared by their hashes."""
+    meets_by_seed = False
 
     def __init__(self, length: int = PASSAGE_WORDS):
         self.length, self.seed_length = length, min(SEED_WORDS, (length + 1) // 2)
@@ -29,7 +30,7 @@ class WordPassages(Matcher):
     def units(self, text: bytes) -> np.ndarray:
         return np.frombuffer(b"".join(map(xxhash.xxh64_digest, text.split())), np.uint64)
 
-    def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray) -> Items:
+    def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> Items:
         start = np.flatnonzero(shared)
         key = hasher.runs(hasher.sums(units), start, start + self.length)
         return Items(key, key, start, np.ones(len(start), np.uint8), key)

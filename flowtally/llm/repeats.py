@@ -7,7 +7,9 @@ Listing every window would move many times the input, so the search has two step
 1. Each window names a seed: the smallest hash among the shorter runs of units in
    it. Equal windows name equal seeds, and neighbouring windows mostly the same
    one, so there are few. Seeds that only one document has are dropped.
-2. Only windows with a shared seed are compared, by the ``Matcher`` given.
+2. Only windows with a shared seed are compared, by the ``Matcher`` given. They meet
+   where their seed says, unless it is crowded: a common line has a different
+   surrounding in every document. Such windows meet by their own hashes instead.
 
 Documents are handled in blocks of bounded size. A block sends each distinct seed
 or window once, with its smallest document, to the task in charge of that range of
@@ -20,6 +22,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 8_000_000
+CROWDED_ITEMS = 4096
 
 _UNITS_AT_ONCE = 1 << 20
+_OFTEN = 64
+_MOST_COUNTED = (1 << 15) - 1
 _BASE = 0x9E3779B97F4A7C15
 _ASKED = "bucket bigint, block bigint, docs binary, counts binary, content binary"
 _ANSWERED = "block bigint, step int, bucket bigint, answer binary"
@@ -86,14 +92,18 @@ class Matcher(ABC):
     """How windows are compared. Equal windows must have equal seeds."""
     length: int
     seed_length: int
+    meets_by_seed = True
 
     @abstractmethod
     def units(self, text: bytes) -> np.ndarray:
         """The text as one 64-bit number a unit."""
 
     @abstractmethod
-    def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray) -> Items:
-        """Items that hold all windows of ``units`` for which ``shared`` is true."""
+    def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> Items:
+        """Items that hold all windows of ``units`` for which ``shared`` is true.
+
+        Those for which ``crowded`` is true too are items of their own, and their ``seed`` is their own hash.
+        """
 
     @abstractmethod
     def covered(self, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
@@ -108,6 +118,13 @@ def _seeds(matcher: Matcher, units: np.ndarray, hasher: Hasher) -> np.ndarray:
     return mixed(_least(hasher.runs(sums, slice(0, -size), slice(size, None)), matcher.length - size + 1))
 
 
+def _among(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``keys``, which is sorted."""
+    if not len(keys):
+        return np.zeros(len(values), bool)
+    return keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
+
+
 def _parts(matcher: Matcher, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Stretches of bounded length that hold every window once."""
     for at in range(0, max(1, len(units) - matcher.length + 1), _UNITS_AT_ONCE):
@@ -163,15 +180,34 @@ class _Block:
         place, low, high, _ = _first(keys, np.concatenate(docs))
         return keys[place], low, low != high
 
-    def items(self, shared: np.ndarray) -> tuple[Items, np.ndarray, np.ndarray]:
-        """Items of windows with a seed in ``shared`` (sorted), and each item's row and document."""
+    def different(self, keys: np.ndarray) -> np.ndarray:
+        """How many different items each of the seeds ``keys`` has; for one that is rare in the block, at most how many."""
+        if not self.matcher.meets_by_seed or not len(keys):
+            return np.zeros(len(keys), np.int64)
+        counts = np.bincount(np.searchsorted(keys, np.concatenate([seeds for _, seeds in self.runs.values()])), minlength=len(keys))
+        often = counts >= _OFTEN
+        if not often.any():
+            return counts
+        items, _, _ = self.items(keys[often], keys[:0])
+        _, place = np.unique(items.key, return_index=True)
+        counts[often] = np.bincount(np.searchsorted(keys, items.seed[place]), minlength=len(keys))[often]
+        return counts
+
+    def items(self, shared: np.ndarray, crowded: np.ndarray) -> tuple[Items, np.ndarray, np.ndarray]:
+        """Items of windows with a seed in ``shared`` (sorted), and each item's row and document.
+
+        ``crowded`` has those of the seeds whose windows are items of their own.
+        """
         found, rows = [], []
         for row, at, part, seeds in self._each():
             if not len(seeds) or not len(shared):
                 continue
-            wanted = shared[np.minimum(np.searchsorted(shared, seeds), len(shared) - 1)] == seeds
+            starts, values = self.runs[row, at]
+            wanted = _among(shared, values)
             if wanted.any():
-                items = self.matcher.items(part, self.hasher, seeds, wanted)
+                lengths = np.diff(starts, append=len(seeds))
+                items = self.matcher.items(part, self.hasher, seeds, np.repeat(wanted, lengths),
+                                           np.repeat(_among(crowded, values), lengths))
                 found.append(Items(items.key, items.seed, items.start + at, items.count, items.content))
                 rows.append(np.full(len(items.key), row))
         if not found:
@@ -198,7 +234,7 @@ def _answers(asked: DataFrame, step: int, judge: Callable[[np.ndarray, np.ndarra
         docs, counts, content = ([zstandard.decompress(part) for part in table[name].to_pylist()]
                                  for name in ("docs", "counts", "content"))
         ends = np.cumsum([len(part) // 8 for part in docs])
-        docs, counts, content = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(counts), np.uint8), b"".join(content)
+        docs, counts, content = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(counts), np.uint16), b"".join(content)
         found = judge(docs, counts, np.frombuffer(content, np.uint8).reshape(len(docs), -1)).astype(np.uint64)
         return pa.table({"block": table["block"], "step": pa.array([step] * len(table), pa.int32()), "bucket": table["bucket"],
                          "answer": pa.array([part.tobytes() for part in np.split(found, ends[:-1])], pa.binary())})
@@ -211,11 +247,15 @@ def _in_order(answers: pa.Table, step: int) -> np.ndarray:
     return np.frombuffer(b"".join(answer for _, answer in rows), np.uint64)
 
 
-def _judge_seeds(docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """1 for each seed that more than one document has."""
+def _judge_seeds(docs: np.ndarray, counts: np.ndarray, content: np.ndarray, crowded_items: int) -> np.ndarray:
+    """1 for each seed that more than one document has, 2 if it has over ``crowded_items`` different items too.
+
+    ``counts`` holds a block's different items, doubled, plus one if they come from several documents.
+    """
     _, low, high, number = _first(content.view(np.uint64).ravel(), docs)
-    several = (low != high) | (np.bincount(number, counts, len(low)) > 0)
-    return several[number]
+    several = (low != high) | (np.bincount(number, counts & 1, len(low)) > 0)
+    crowded = np.bincount(number, counts >> 1, len(low)) > crowded_items
+    return (several * (1 + crowded))[number]
 
 
 def without_repeats(docs: DataFrame, matcher: Matcher, finish: Callable[[bytes, np.ndarray], dict], result: str,
@@ -234,11 +274,13 @@ def without_repeats(docs: DataFrame, matcher: Matcher, finish: Callable[[bytes,
     def ask_seeds(table: pa.Table) -> pa.Table:
         block = _Block(matcher, table)
         keys, low, several = block.seeds()
-        return _asked(block.block, _bucket(keys, count), low, several.astype(np.uint8), keys)
+        different = np.minimum(block.different(keys), _MOST_COUNTED)
+        return _asked(block.block, _bucket(keys, count), low, (2 * different + several).astype(np.uint16), keys)
 
     def items_of(block: _Block, answers: pa.Table):
         keys, _, _ = block.seeds()
-        items, rows, owners = block.items(keys[_in_order(answers, 1) > 0])
+        found = _in_order(answers, 1)
+        items, rows, owners = block.items(keys[found > 0], keys[found > 1])
         place, low, _, number = _first(items.key, owners)
         order = np.lexsort((items.key[place], _bucket(items.seed[place], count)))
         return items, rows, owners, place[order], low[order], np.argsort(order)[number]
@@ -248,7 +290,7 @@ def without_repeats(docs: DataFrame, matcher: Matcher, finish: Callable[[bytes,
             return _asked(0, *[np.zeros(0, np.int64)] * 4)
         block = _Block(matcher, table)
         items, _, _, place, low, _ = items_of(block, answers)
-        return _asked(block.block, _bucket(items.seed[place], count), low, items.count[place], items.content[place])
+        return _asked(block.block, _bucket(items.seed[place], count), low, items.count[place].astype(np.uint16), items.content[place])
 
     def use_answers(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(matcher, table)
@@ -269,7 +311,7 @@ def without_repeats(docs: DataFrame, matcher: Matcher, finish: Callable[[bytes,
     schema = f"doc bigint, {result}"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     grouped = blocks.groupBy("block")
-    seeds = _answers(grouped.applyInArrow(ask_seeds, _ASKED), 1, _judge_seeds)
+    seeds = _answers(grouped.applyInArrow(ask_seeds, _ASKED), 1, partial(_judge_seeds, crowded_items=CROWDED_ITEMS))
     items = _answers(grouped.cogroup(seeds.groupBy("block")).applyInArrow(ask_items, _ASKED), 2, matcher.covered)
     return (grouped.cogroup(seeds.union(items).groupBy("block")).applyInArrow(use_answers, schema)
             .withColumnRenamed("doc", doc_id))

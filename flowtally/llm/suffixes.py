@@ -72,7 +72,7 @@ class Suffixes:
 
 
 class ByteStrings(Matcher):
-    """Windows of bytes. Neighbouring windows with one seed travel as one stretch of text."""
+    """Windows of bytes. Neighbouring windows with one seed travel as one stretch of text, unless the seed is crowded."""
 
     def __init__(self, length: int = STRING_BYTES):
         self.length, self.seed_length = length, min(SEED_BYTES, (length + 1) // 2)
@@ -83,7 +83,7 @@ class ByteStrings(Matcher):
     def units(self, text: bytes) -> np.ndarray:
         return self.values[np.frombuffer(text, np.uint8)]
 
-    def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray) -> Items:
+    def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> Items:
         cuts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1]))
         # A seed that stays the smallest can hold for longer than one stretch.
         most = self.length - self.seed_length + 1
@@ -92,13 +92,15 @@ class ByteStrings(Matcher):
         within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start = np.repeat(cuts, pieces) + within * most
         count = np.minimum(np.repeat(counts, pieces) - within * most, most)
-        start, count = start[shared[start]], count[shared[start]]
+        together = shared[start] & ~crowded[start]
+        alone = np.flatnonzero(crowded)
+        start, count = np.concatenate([start[together], alone]), np.concatenate([count[together], np.ones(len(alone), np.int64)])
         text = np.zeros(len(units) + self.width, np.uint8)
         text[:len(units)] = units & np.uint64(255)
         content = np.lib.stride_tricks.sliding_window_view(text, self.width)[start]
         content = np.where(np.arange(self.width) < (count + self.length - 1)[:, None], content, 0).astype(np.uint8)
         key = hasher.runs(hasher.sums(units), start, start + count + self.length - 1)
-        return Items(key, seeds[start], start, count.astype(np.uint8), content)
+        return Items(key, np.where(crowded[start], key, seeds[start]), start, count.astype(np.uint8), content)
 
     def covered(self, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
         item = np.repeat(np.arange(len(docs)), counts)

@@ -186,6 +186,30 @@ def test_a_text_copied_to_a_third_of_the_rows_keeps_its_terms(spark):
     assert pair.select(fingerprints.likeness("x", "y")).first()[0] > 0.8
 
 
+def test_a_common_line_in_many_surroundings_does_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "CROWDED_ITEMS", 50)
+
+    class Bounded(suffixes.ByteStrings):
+        def covered(self, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
+            assert counts.sum() < 4000
+            return super().covered(docs, counts, content)
+
+    def finish(text: bytes, lost: np.ndarray) -> dict:
+        return {"n": int(repeats.units_lost(lost, 50, len(text)).sum())}
+
+    line = "".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    texts = ["%060x%s%060x" % (RANDOM.getrandbits(240), line, RANDOM.getrandbits(240)) for _ in range(600)]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id INT, text STRING")
+    found = {r.doc_id: r.n for r in repeats.without_repeats(rows, Bounded(), finish, "n bigint").collect()}
+    earlier, expected = set(), {}
+    for i, text in enumerate(texts):
+        windows = [text[k:k + 50] for k in range(len(text) - 49)]
+        expected[i] = len({k + n for k, w in enumerate(windows) if w in earlier for n in range(50)})
+        earlier.update(windows)
+    assert found == expected
+
+
 def test_one_row_of_each_component_stays_where_ids_repeat(spark):
     one, two, three, four = (prose(60) for _ in range(4))
     rows = [(1, one), (1, one), (1, two), (2, two), (3, three), (None, three), (None, four), (None, four), (None, one), (4, prose(60))]
