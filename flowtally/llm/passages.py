@@ -1,9 +1,10 @@
-"""Removing word passages that an earlier document already has, by seed and extend.
+"""Removing word passages that an earlier document already has.
 
-Documents are joined on seeds: winnowed runs of ``SEED_WORDS`` words. Each shared
-seed is extended word by word to both sides, through every window of
-``PASSAGE_WORDS`` words around it, and the windows that match an earlier document
-add up to its maximal repeats.
+Documents are first compared by seeds: winnowed runs of ``SEED_WORDS`` words. Around
+each shared seed, the hashes of all windows of ``PASSAGE_WORDS`` words are compared,
+and the windows that an earlier document has too add up to the repeated passages.
+Seeds are not extended word by word: that needs both texts in one place, for every
+pair of documents that share a seed, while a window's hash is sent once a block.
 """
 
 from __future__ import annotations
