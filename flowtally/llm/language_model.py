@@ -95,7 +95,7 @@ def _updated(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classe
 
 
 def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.ndarray:
-    """Update ``weights`` on each partition of ``texts`` and average the results by tokens."""
+    """Update ``weights`` on each partition of ``texts``; average each row by tokens over the partitions that changed it."""
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen, total = weights.copy(), np.full(len(weights), 1e-3, np.float32), 0
@@ -118,8 +118,9 @@ def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.nd
         if waiting:
             learn()
         if total:
-            rows = (own * total).astype(np.float32)
-            yield pa.record_batch({"row": pa.array(range(len(rows)), pa.int32()), "tokens": pa.array([total] * len(rows), pa.int64()),
+            changed = np.flatnonzero((own != weights).any(axis=1))
+            rows = (own[changed] * total).astype(np.float32)
+            yield pa.record_batch({"row": pa.array(changed, pa.int32()), "tokens": pa.array([total] * len(rows), pa.int64()),
                                    "weights": pa.array([row.tobytes() for row in rows], pa.binary())})
 
     def average(table: pa.Table) -> pa.Table:
@@ -128,8 +129,10 @@ def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.nd
         return pa.table({"row": table["row"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
     parts = texts.mapInArrow(update, "row int, tokens bigint, weights binary")
-    found = parts.groupBy("row").applyInArrow(average, "row int, weights binary").collect()
-    return np.stack([np.frombuffer(row["weights"], np.float32) for row in sorted(found)]) if found else weights
+    learned = weights.copy()
+    for row in parts.groupBy("row").applyInArrow(average, "row int, weights binary").collect():
+        learned[row["row"]] = np.frombuffer(row["weights"], np.float32)
+    return learned
 
 
 def _count(blocks: DataFrame, buckets: int) -> DataFrame:

@@ -186,6 +186,20 @@ def test_a_text_copied_to_a_third_of_the_rows_keeps_its_terms(spark):
     assert pair.select(fingerprints.likeness("x", "y")).first()[0] > 0.8
 
 
+def test_rows_of_weights_are_averaged_over_the_partitions_that_saw_them(spark):
+    none = np.zeros(0, np.uint64)
+    counts = language_model.Counts(0, 0, none, none.astype(float), np.zeros(language_model.TAIL_CLASSES))
+    weights = np.zeros((1 << language_model.FEATURE_BITS, language_model._CLASSES), np.float32)
+
+    def learned(texts: list[str]) -> np.ndarray:
+        parts = spark.sparkContext.parallelize([(bytearray(text.encode()),) for text in texts], len(texts))
+        return language_model._train_round(spark.createDataFrame(parts, "body BINARY"), counts, weights)
+
+    after_rare = language_model._features(language_model._tokens(b"rare word")[0])[1, 1]
+    alone = learned(["rare word"])[after_rare]
+    assert alone.any() and np.allclose(learned(["rare word", "some other", "some other", "some other"])[after_rare], alone)
+
+
 def test_a_common_line_in_many_surroundings_does_not_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 2_000)
     monkeypatch.setattr(repeats, "CROWDED_ITEMS", 50)
