@@ -144,8 +144,11 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
               .select("vector", "least", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                       F.coalesce("final", "root").alias("final")))
     components = placed.groupBy("final").agg(F.min("least").alias("component_id"))
-    known = placed.join(components, "final").select(F.col("vector").alias("known"), "n_links", "component_id")
-    return rows.join(known, usable & (F.col("vector") == F.col("known")), "left").select(
+    known = placed.join(components, "final").select(F.xxhash64("vector").alias("hash"), F.col("vector").alias("known"),
+                                                    "n_links", "component_id")
+    # Hashes come first among the keys, as numbers sort faster than vectors.
+    same = usable & (F.xxhash64("vector") == F.col("hash")) & (F.col("vector") == F.col("known"))
+    return rows.join(known, same, "left").select(
         F.col("id").alias(vec_id), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("known").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
