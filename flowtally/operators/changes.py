@@ -17,9 +17,10 @@ updates never sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from flowtally.functions.positions import log_file_number
+from flowtally.functions.wire import is_object, read_object
 
 CHANGE_OPS = ("INSERT", "UPDATE", "DELETE")
 ROW_DATA = "ROWDATA"
@@ -28,27 +29,10 @@ END = "TRANSACTIONEND"
 
 # Change message fields. Scalars are read as text so that no field fails on
 # type (numbers arrive as digits, ``isValid`` as JSON true/false or as the
-# strings "true"/"false"); the corrupt-record column then flags only text
-# that is not a JSON object or a column list that is not an array.
-_CORRUPT = "_corrupt_record"
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("emptyCount", T.StringType()),
-    T.StructField("logFileName", T.StringType()),
-    T.StructField("logFileOffset", T.StringType()),
-    T.StructField("dbName", T.StringType()),
-    T.StructField("tableName", T.StringType()),
-    T.StructField("eventType", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("rowIndex", T.StringType()),
-    T.StructField("columnValueList", T.ArrayType(T.StructType([
-        T.StructField("columnName", T.StringType()),
-        T.StructField("columnValue", T.StringType()),
-        T.StructField("isValid", T.StringType()),
-    ]))),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-_SCALARS = ("emptyCount", "logFileName", "logFileOffset", "dbName", "tableName", "eventType",
-            "timestamp", "rowIndex")
+# strings "true"/"false"). A column list that is not an array reads as null.
+CHANGE_FIELDS = ("emptyCount STRING, logFileName STRING, logFileOffset STRING, dbName STRING, tableName STRING, "
+                 "eventType STRING, timestamp STRING, rowIndex STRING, "
+                 "columnValueList ARRAY<STRUCT<columnName: STRING, columnValue: STRING, isValid: STRING>>")
 
 # Reasons a change message is quarantined, in the order they are tested.
 BAD_JSON = "bad_json"
@@ -140,20 +124,12 @@ def captured_as_changes(captured: DataFrame) -> DataFrame:
 
 def decode_changes(messages: DataFrame) -> DataFrame:
     """Parse every change topic record; ``reason`` is null for a valid change."""
-    parsed = messages.withColumn(
-        "_c", F.from_json(F.col("value"), CHANGE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
-    c = F.col("_c")
-    all_null = F.lit(True)
-    for name in (*_SCALARS, "columnValueList"):
-        all_null = all_null & c[name].isNull()
-    # Text that parsed to nothing is either not JSON or not an object; the
-    # key probe is evaluated only for those rare rows.
-    not_object = F.col("value").isNull() | c.isNull() | (
-        c[_CORRUPT].isNotNull() & all_null & F.json_object_keys(F.col("value")).isNull())
+    parsed = messages.withColumn("_read", read_object(F.col("value"), CHANGE_FIELDS))
+    c = F.col("_read.object")
     file_no = log_file_number(c["logFileName"])
-    offset = F.expr("try_cast(_c.logFileOffset AS BIGINT)")
+    offset = F.expr("try_cast(_read.object.logFileOffset AS BIGINT)")
     reason = (
-        F.when(not_object, F.lit(BAD_JSON))
+        F.when(~is_object(F.col("_read")), F.lit(BAD_JSON))
         .when(~F.coalesce(c["eventType"].isin(*CHANGE_OPS), F.lit(False)), F.lit(UNKNOWN_EVENT))
         .when(F.coalesce(F.size(c["columnValueList"]), F.lit(-1)) <= 0, F.lit(EMPTY_COLUMNS))
         .when(c["dbName"].isNull() | c["tableName"].isNull() | c["logFileName"].isNull()
@@ -166,9 +142,9 @@ def decode_changes(messages: DataFrame) -> DataFrame:
         *keep, "value", reason.alias("reason"),
         c["dbName"].alias("db_name"), c["tableName"].alias("table_name"), c["eventType"].alias("op"),
         file_no.alias("log_file_no"), offset.alias("log_offset"),
-        F.coalesce(F.expr("try_cast(_c.rowIndex AS INT)"), F.lit(0)).alias("row_index"),
-        F.expr("try_cast(_c.timestamp AS BIGINT)").alias("event_ms"),
-        F.expr("try_cast(_c.emptyCount AS BIGINT)").alias("fetch_no"),
+        F.coalesce(F.expr("try_cast(_read.object.rowIndex AS INT)"), F.lit(0)).alias("row_index"),
+        F.expr("try_cast(_read.object.timestamp AS BIGINT)").alias("event_ms"),
+        F.expr("try_cast(_read.object.emptyCount AS BIGINT)").alias("fetch_no"),
         F.get(c["columnValueList"], 0)["columnValue"].alias("row_key"),
         columns.alias("columns"))
 

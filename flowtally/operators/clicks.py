@@ -16,14 +16,14 @@ window over raw clicks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from flowtally.functions.calendar import day_key, hour_key, month_key
+from flowtally.functions.wire import is_number, is_object, read_object
 
-# Envelope on the click topic. ``message`` is read as a VARIANT so that a
-# string can be told apart from an object or number holding the same text.
-# Numbers are read as decimals, so that 2.0 and 1.7e12 count as whole numbers.
-ENVELOPE_SCHEMA = "count DECIMAL(20,3), timestamp DECIMAL(20,3), message VARIANT"
+# Envelope on the click topic. Fields are read as VARIANT, so that a number can
+# be told apart from a string of digits, and a string from an object.
+ENVELOPE_FIELDS = "count VARIANT, timestamp VARIANT, message VARIANT"
 # Epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
 EVENT_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -43,14 +43,10 @@ CLICK_FIELDS = (
     ("leaveTime", "leave_time"),
 )
 _TIME_FIELDS = {"entry_time", "leave_time"}
-_CORRUPT = "_corrupt_record"
 
 # Every click field is read as text: a JSON number becomes its digits and a
-# quoted id its text, and no field can fail on type, so the corrupt-record
-# column is set only when the message is not a well-formed JSON object.
-CLICK_SCHEMA = T.StructType(
-    [T.StructField(wire, T.StringType()) for wire, _ in CLICK_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+# quoted id its text, and no field can fail on type.
+WIRE_FIELDS = ", ".join(f"{wire} STRING" for wire, _ in CLICK_FIELDS)
 
 # Reasons a record is quarantined, in the order they are tested.
 BAD_ENVELOPE = "bad_envelope"
@@ -67,30 +63,33 @@ CLICK_ORDER = ("event_time", "msg_partition", "msg_offset")
 def decode_clicks(messages: DataFrame) -> DataFrame:
     """Parse every topic record; ``reason`` is null for a valid click.
 
+    A missing or null ``count`` is 1; one that is no whole number that fits
+    makes a bad envelope, as does a timestamp outside the years 1 to 9999.
+
     Keeps the topic columns and the raw ``value`` next to the typed click
     columns. Replays are not removed here.
     """
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
-    step = messages.withColumn("_env", env)
-    message_is_text = F.schema_of_variant(F.col("_env.message")) == F.lit("STRING")
-    inner_text = F.when(message_is_text, F.variant_get(F.col("_env.message"), "$", "string"))
-    step = step.withColumn(
-        "_click", F.from_json(inner_text, CLICK_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}))
-    click = F.col("_click")
-    in_range = F.col("_env.timestamp").between(*EVENT_TIME_RANGE)
+    step = messages.withColumn("_env", read_object(F.col("value"), ENVELOPE_FIELDS))
+    env = F.col("_env.object")
+    step = step.select("*", is_object(F.col("_env")).alias("_is_env"), env["message"].alias("_message"),
+                       F.when(is_number(env["timestamp"]), F.try_variant_get(env["timestamp"], "$", "decimal(38,3)")).alias("_time"),
+                       F.coalesce(F.try_variant_get(env["count"], "$", "bigint"),
+                                  F.when(env["count"].isNull() | F.is_variant_null(env["count"]), F.lit(1))).alias("hits"))
+    is_text = F.coalesce(F.schema_of_variant("_message") == "STRING", F.lit(False))
+    inner_text = F.when(is_text, F.variant_get(F.col("_message"), "$", "string"))
+    step = step.withColumn("_read", read_object(inner_text, WIRE_FIELDS))
+    click = F.col("_read.object")
+    in_range = F.coalesce(F.col("_time").between(*EVENT_TIME_RANGE), F.lit(False))
     reason = (
-        F.when(~F.coalesce(in_range, F.lit(False)), F.lit(BAD_ENVELOPE))
-        .when(F.col("_env.message").isNull() | ~F.coalesce(message_is_text, F.lit(False))
-              | click.isNull() | click[_CORRUPT].isNotNull(), F.lit(BAD_MESSAGE))
+        F.when(~(F.col("_is_env") & in_range & F.col("hits").isNotNull()), F.lit(BAD_ENVELOPE))
+        .when(~is_object(F.col("_read")), F.lit(BAD_MESSAGE))
         .when(click["userID"].isNull() | click["channelID"].isNull(), F.lit(MISSING_FIELD)))
     typed = [click[wire].alias(name) if name not in _TIME_FIELDS
-             else F.expr(f"try_cast(try_cast(_click.{wire} AS DECIMAL(38,3)) AS BIGINT)").alias(name)
+             else F.expr(f"try_cast(try_cast(_read.object.{wire} AS DECIMAL(38,3)) AS BIGINT)").alias(name)
              for wire, name in CLICK_FIELDS]
     keep = [c for c in messages.columns if c != "value"]
-    return step.select(
-        *keep, "value", reason.alias("reason"), *typed,
-        F.coalesce(F.col("_env.count").try_cast("bigint"), F.lit(1)).cast("bigint").alias("hits"),
-        F.when(in_range, F.timestamp_millis(F.col("_env.timestamp").try_cast("bigint"))).alias("event_time"))
+    return step.select(*keep, "value", reason.alias("reason"), *typed, "hits",
+                       F.when(in_range, F.timestamp_millis(F.col("_time").try_cast("bigint"))).alias("event_time"))
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:

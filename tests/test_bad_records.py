@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally.functions.positions import log_file_number
-from flowtally.operators.changes import apply_mutations
+from flowtally.operators.changes import apply_mutations, change_rejects, parse_changes
 from flowtally.operators.clicks import click_rejects, parse_clicks
 from flowtally.operators.history import upsert
 from flowtally.plans import clicks, streams
@@ -36,6 +36,27 @@ def test_odd_numbers_are_read_or_rejected(spark):
     assert sorted((r.msg_offset, r.reason) for r in click_rejects(topic).collect()) == [(0, "bad_envelope"), (2, "bad_envelope")]
 
 
+def test_text_for_numbers_and_trailing_text_are_rejected(spark):
+    good = _envelope("1735689600000", "123456789012345678")
+    click = '{"channelID": 1, "userID": 2}'
+    inner = [json.dumps({"timestamp": 1735689600000, "message": click + rest}) for rest in ("", " x", "}", ', {"userID": 3}')]
+    topic = _topic(spark, good, good + " x", good + "}", f"{good}, {good}", f"[{good}]", _envelope('"1735689600000"'), _envelope("true"),
+                   _envelope("1735689600000", "9" * 30), _envelope("1735689600000", "null"), *inner)
+    assert sorted((r.msg_offset, r.hits) for r in parse_clicks(topic).collect()) == [(0, 123456789012345678), (8, 1), (9, 1)]
+    assert sorted((r.msg_offset, r.reason) for r in click_rejects(topic).collect()) == [
+        *[(i, "bad_envelope") for i in range(1, 8)], *[(i, "bad_message") for i in range(10, 13)]]
+
+
+def test_changes_with_trailing_text_or_no_column_list_are_rejected(spark):
+    fields = {"eventType": "INSERT", "dbName": "d", "tableName": "t", "logFileName": "b.1", "logFileOffset": 5}
+    columns = [{"columnName": "id", "columnValue": "1", "isValid": True}]
+    good = json.dumps(fields | {"columnValueList": columns})
+    topic = _topic(spark, good, good + " x", good + "}", f"[{good}]", json.dumps(fields | {"columnValueList": "x"}), json.dumps(fields))
+    assert [r.msg_offset for r in parse_changes(topic).collect()] == [0]
+    assert sorted((r.msg_offset, r.reason) for r in change_rejects(topic).collect()) == [
+        (1, "bad_json"), (2, "bad_json"), (3, "bad_json"), (4, "empty_columns"), (5, "empty_columns")]
+
+
 def test_long_log_file_suffix_is_no_number(spark):
     names = spark.createDataFrame([("bin.000012",), ("bin." + "9" * 20,), ("bin",), (None,)], "name STRING")
     assert [r[0] for r in names.select(log_file_number(F.col("name"))).collect()] == [12, None, None, None]
