@@ -19,8 +19,3 @@ def read_object(text: Column, fields: str) -> Column:
 def is_object(read: Column) -> Column:
     """Whether ``read_object`` found one JSON object and nothing else; never null."""
     return read["whole"].isNotNull() & read["object"].isNotNull()
-
-
-def is_number(value: Column) -> Column:
-    """Whether a VARIANT holds a JSON number, rather than text that looks like one; null if there is no value."""
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")

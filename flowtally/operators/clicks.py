@@ -19,11 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from flowtally.functions.calendar import day_key, hour_key, month_key
-from flowtally.functions.wire import is_number, is_object, read_object
+from flowtally.functions.wire import is_object, read_object
 
-# Envelope on the click topic. Fields are read as VARIANT, so that a number can
-# be told apart from a string of digits, and a string from an object.
-ENVELOPE_FIELDS = "count VARIANT, timestamp VARIANT, message VARIANT"
+# Envelope on the click topic. A DOUBLE takes numbers only, never text that looks
+# like one, and holds every valid time exactly. ``message`` is read as VARIANT so
+# that a string can be told apart from an object or number holding the same text.
+ENVELOPE_FIELDS = "count STRING, timestamp DOUBLE, message VARIANT"
 # Epoch milliseconds of the years 1 to 9999, which a timestamp can hold.
 EVENT_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -71,25 +72,22 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
     """
     step = messages.withColumn("_env", read_object(F.col("value"), ENVELOPE_FIELDS))
     env = F.col("_env.object")
-    step = step.select("*", is_object(F.col("_env")).alias("_is_env"), env["message"].alias("_message"),
-                       F.when(is_number(env["timestamp"]), F.try_variant_get(env["timestamp"], "$", "decimal(38,3)")).alias("_time"),
-                       F.coalesce(F.try_variant_get(env["count"], "$", "bigint"),
-                                  F.when(env["count"].isNull() | F.is_variant_null(env["count"]), F.lit(1))).alias("hits"))
-    is_text = F.coalesce(F.schema_of_variant("_message") == "STRING", F.lit(False))
-    inner_text = F.when(is_text, F.variant_get(F.col("_message"), "$", "string"))
+    is_text = F.coalesce(F.schema_of_variant(env["message"]) == "STRING", F.lit(False))
+    inner_text = F.when(is_text, F.variant_get(env["message"], "$", "string"))
     step = step.withColumn("_read", read_object(inner_text, WIRE_FIELDS))
     click = F.col("_read.object")
-    in_range = F.coalesce(F.col("_time").between(*EVENT_TIME_RANGE), F.lit(False))
+    in_range = F.coalesce(env["timestamp"].between(*EVENT_TIME_RANGE), F.lit(False))
+    hits = F.when(env["count"].isNull(), F.lit(1)).otherwise(env["count"].try_cast("decimal(38,3)").try_cast("bigint"))
     reason = (
-        F.when(~(F.col("_is_env") & in_range & F.col("hits").isNotNull()), F.lit(BAD_ENVELOPE))
+        F.when(~(is_object(F.col("_env")) & in_range & hits.isNotNull()), F.lit(BAD_ENVELOPE))
         .when(~is_object(F.col("_read")), F.lit(BAD_MESSAGE))
         .when(click["userID"].isNull() | click["channelID"].isNull(), F.lit(MISSING_FIELD)))
     typed = [click[wire].alias(name) if name not in _TIME_FIELDS
              else F.expr(f"try_cast(try_cast(_read.object.{wire} AS DECIMAL(38,3)) AS BIGINT)").alias(name)
              for wire, name in CLICK_FIELDS]
     keep = [c for c in messages.columns if c != "value"]
-    return step.select(*keep, "value", reason.alias("reason"), *typed, "hits",
-                       F.when(in_range, F.timestamp_millis(F.col("_time").try_cast("bigint"))).alias("event_time"))
+    return step.select(*keep, "value", reason.alias("reason"), *typed, hits.alias("hits"),
+                       F.when(in_range, F.timestamp_millis(env["timestamp"].try_cast("bigint"))).alias("event_time"))
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:
