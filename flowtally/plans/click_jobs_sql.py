@@ -189,3 +189,16 @@ SELECT table_name, row_key, channel_id, dim, period,
        CASE WHEN table_name NOT IN ('channel', 'channel_pvuv') THEN CAST(old_count AS BIGINT) END AS old_count
 FROM merged
 """
+
+# Posted clicks, wrapped as the topic's records are.
+POSTED_TRAFFIC_SQL = VALID_CLICKS.replace("""  SELECT msg_partition, msg_offset, broker_time, value
+  FROM click_messages
+  QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY broker_time) = 1
+""", """  SELECT 0 AS msg_partition, request_id AS msg_offset, received_at AS broker_time,
+         CAST(json_object('count', 1, 'message', body, 'timestamp', epoch_ms(received_at)) AS VARCHAR) AS value
+  FROM click_requests
+""") + """
+SELECT channel_id, grain, period, CAST(sum(hits) AS BIGINT) AS pv, count(DISTINCT user_id) AS uv,
+       CAST(sum(is_new) AS BIGINT) AS new_count, count(DISTINCT user_id) - CAST(sum(is_new) AS BIGINT) AS old_count
+FROM grains GROUP BY ALL
+"""
