@@ -9,10 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Grain name and the period format it uses, finest first.
-GRAINS = (("hour", "yyyyMMddHH"), ("day", "yyyyMMdd"), ("month", "yyyyMM"))
-GRAIN_KEY_LENGTH = {"hour": 10, "day": 8, "month": 6}
-
 
 def hour_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyyMMddHH")
@@ -24,19 +20,3 @@ def day_key(ts: Column) -> Column:
 
 def month_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyyMM")
-
-
-def coarser(hour: Column, grain: str) -> Column:
-    """The day or month key of an hour key (a prefix of it)."""
-    return F.substring(hour, 1, GRAIN_KEY_LENGTH[grain])
-
-
-def grain_of_period(period: Column) -> Column:
-    """'month', 'day' or 'hour' from the length of a period key, else null."""
-    n = F.length(period)
-    return (F.when(n == 6, F.lit("month")).when(n == 8, F.lit("day"))
-            .when(n == 10, F.lit("hour")))
-
-
-def epoch_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)

@@ -96,7 +96,7 @@ def capture_rows(entries: DataFrame) -> DataFrame:
         F.unix_millis(F.col("event_time").cast("timestamp")).alias("event_ms"), "fetch_no",
         row_key.alias("row_key"),
         F.concat(F.col("db_name"), F.lit("."), F.col("table_name"), F.lit(":"), row_key).alias("msg_key"),
-        "columns")
+        "columns", F.col("event_time").cast("timestamp").alias("event_time"))
 
 
 def encode_changes(captured: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def captured_as_changes(captured: DataFrame) -> DataFrame:
         F.coalesce(c["isValid"], F.lit(False)).alias("changed")))
     return captured.select(
         "db_name", "table_name", "op", log_file_number(F.col("log_file")).alias("log_file_no"),
-        "log_offset", "row_index", "event_ms", "fetch_no", "row_key", cols.alias("columns"))
+        "log_offset", "row_index", "event_ms", "fetch_no", "row_key", cols.alias("columns"), "event_time")
 
 
 # ------------------------------------------------------------------ parse
@@ -185,8 +185,8 @@ def to_mutations(changes: DataFrame) -> DataFrame:
         ["target_table", "row_key", "log_file_no", "log_offset", "row_index", "column_name"])
 
 
-def cell_writes(changes: DataFrame) -> DataFrame:
-    """``to_mutations`` with its copies, which a fold does not mind.
+def cell_writes(changes: DataFrame, *keep: str) -> DataFrame:
+    """``to_mutations`` with its copies, which a fold does not mind, and the columns ``keep``.
 
     INSERT puts every column, UPDATE only changed columns (none gives no
     row; the key was read before this filter), DELETE one marker with empty
@@ -201,8 +201,8 @@ def cell_writes(changes: DataFrame) -> DataFrame:
              .otherwise(F.transform(F.filter("columns", lambda x: x["changed"]), cell)))
     out = changes.select(
         target_table(F.col("db_name"), F.col("table_name")).alias("target_table"), "row_key", "op",
-        "log_file_no", "log_offset", "row_index", F.inline(cells))
-    return out.select(*MUTATION_COLUMNS)
+        "log_file_no", "log_offset", "row_index", *keep, F.inline(cells))
+    return out.select(*MUTATION_COLUMNS, *keep)
 
 
 def _position() -> Column:
@@ -210,14 +210,14 @@ def _position() -> Column:
                     F.col("row_index").alias("row_index"))
 
 
-def latest_cells(mutations: DataFrame) -> DataFrame:
+def latest_cells(mutations: DataFrame, *within: str) -> DataFrame:
     """Newest mutation per (table, row, column): ``target_table, row_key,
-    column_name, deletes, pos, column_value``. Delete markers are told by their
+    column_name, deletes, pos, column_value``; one for each value of the columns ``within``. Delete markers are told by their
     operation, since a source column may have an empty name too."""
     newest = F.max(F.struct(_position().alias("pos"), F.col("column_value").alias("value")))
-    return (mutations.groupBy("target_table", "row_key", "column_name", (F.col("op") == "DELETE").alias("deletes"))
+    return (mutations.groupBy(*within, "target_table", "row_key", "column_name", (F.col("op") == "DELETE").alias("deletes"))
             .agg(newest.alias("_m"))
-            .select("target_table", "row_key", "column_name", "deletes", F.col("_m.pos").alias("pos"),
+            .select(*within, "target_table", "row_key", "column_name", "deletes", F.col("_m.pos").alias("pos"),
                     F.col("_m.value").alias("column_value")))
 
 
@@ -254,6 +254,40 @@ def apply_mutations(mutations: DataFrame) -> DataFrame:
     return live_cells(latest_cells(mutations)).select(*CELL_COLUMNS)
 
 
+def row_versions(changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Every state that the rows of one source table had, one row per version.
+
+    ``changes`` are typed changes, each log position once, with their
+    ``event_time``. Values carry forward from change to change by the rule of
+    ``apply_mutations``. A change that creates the row or alters one of
+    ``columns`` starts a version; the next such change, or a delete, ends it.
+    Versions are counted from 1 per row and run on after a delete. Changes of a
+    row pass through one task, in log order and without being held in memory.
+    """
+    order = Window.partitionBy("row_key").orderBy("log_file_no", "log_offset", "row_index")
+    written = (F.when(F.col("op") == "INSERT", F.col("columns")).when(F.col("op") == "UPDATE", F.filter("columns", lambda x: x["changed"]))
+               .otherwise(F.array().cast(changes.schema["columns"].dataType)))
+    deletes = F.col("op") == "DELETE"
+
+    def put(name: str) -> Column:
+        # A delete writes an end to every column. Of a column named twice, the greater value counts, as in the fold.
+        value = F.array_max(F.transform(F.filter("written", lambda x: x["name"] == name), lambda x: F.struct(x["value"].alias("value"))))
+        return F.when(deletes, F.struct(F.lit(None).cast("string").alias("value"))).otherwise(value)
+
+    puts = changes.withColumn("written", written).select(
+        "row_key", "log_file_no", "log_offset", "row_index", "event_time",
+        F.when(deletes, F.lit(False)).when(F.size("written") > 0, F.lit(True)).alias("lives"), *[put(c).alias(c) for c in columns])
+    states = puts.select("row_key", "log_file_no", "log_offset", "row_index", "event_time",
+                         F.coalesce(F.last("lives", ignorenulls=True).over(order), F.lit(False)).alias("lives"),
+                         F.struct(*[F.last(c, ignorenulls=True).over(order)["value"].alias(c) for c in columns]).alias("state"))
+    before, lived = F.lag("state").over(order), F.coalesce(F.lag("lives").over(order), F.lit(False))
+    edges = (states.withColumn("starts", F.col("lives") & (~lived | ~before.eqNullSafe(F.col("state"))))
+             .withColumn("ends", lived & ~F.col("lives")).filter(F.col("starts") | F.col("ends")))
+    versions = edges.select("row_key", "starts", F.sum(F.col("starts").cast("int")).over(order).cast("int").alias("version"),
+                            F.col("event_time").alias("valid_from"), F.lead("event_time").over(order).alias("valid_to"), "state.*")
+    return versions.filter("starts").drop("starts")
+
+
 def row_view(cells: DataFrame) -> DataFrame:
     """One row per mirrored row with its cells as a map (bounded by the
     table's column count)."""

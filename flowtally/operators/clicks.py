@@ -199,33 +199,6 @@ def flag_visits(clicks: DataFrame, history: DataFrame | None = None,
     return _give_flags(clicks, flag_firsts(first_visits(clicks), history), keep)
 
 
-def flag_arrivals(clicks: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-    """First-visit flags as they stand when each click arrives.
-
-    Clicks arrive by ``broker_time``, partition and offset. The first of a
-    visitor and channel is new everywhere. A later one is new in a period only
-    if that period is later than those of all the pair's earlier arrivals. So
-    it must arrive before every click of its own or a later period, which
-    windows over the first arrival per hour can tell.
-
-    ``seen`` (``user_id, channel_id, last_ms``) holds the greatest event time
-    of the pairs' arrivals before these clicks.
-    """
-    arrival = F.min(F.struct("broker_time", "msg_partition", "msg_offset"))
-    firsts = clicks.groupBy("user_id", "channel_id", "hour_key").agg(arrival.alias("first")).withColumns(
-        {"day_key": F.substring("hour_key", 1, 8), "month_key": F.substring("hour_key", 1, 6)})
-    pair = Window.partitionBy("user_id", "channel_id")
-    if seen is None:
-        flagged, last_ms = firsts, F.lit(None).cast("bigint")
-    else:
-        flagged, last_ms = firsts.join(seen, ["user_id", "channel_id"], "left"), F.col("last_ms")
-    later = _later_than(last_ms)
-    new = {f"is_{grain}_new": (F.col("first") == F.min("first").over(pair.orderBy(F.desc(f"{grain}_key")))) & later[grain]
-           for grain in ("hour", "day", "month")}
-    new["is_new"] = (F.col("first") == F.min("first").over(pair)) & last_ms.isNull()
-    return _give_flags(clicks, flagged.withColumns({name: flag.cast("int") for name, flag in new.items()}))
-
-
 def expand_grains(flagged: DataFrame, carry: tuple[str, ...]) -> DataFrame:
     """One row per grain for each flagged click.
 

@@ -230,14 +230,6 @@ def accumulate(totals: DataFrame, delta: DataFrame) -> DataFrame:
         *[_stored_only(F.col("table_name"), m, F.col(m)).alias(m) for m in MEASURES])
 
 
-def counters_to_reports(counters: DataFrame) -> DataFrame:
-    """Counter layout back to ``REPORT_COLUMNS`` (grain from the period length)."""
-    n = F.length("period")
-    grain = F.when(n == 6, "month").when(n == 8, "day").when(n == 10, "hour")
-    return counters.select(F.col("table_name").alias("report"), "channel_id", "dim",
-                           grain.alias("grain"), "period", *MEASURES)
-
-
 def typed_counters(counters: DataFrame) -> DataFrame:
     """Stored counters with an explicit grain and null measures read as 0
     for the measures each table keeps (others null)."""
@@ -281,3 +273,20 @@ def first_touch(clicks: DataFrame) -> DataFrame:
         "user_id", "channel_id", F.col("month_key").alias("month"),
         F.col("first.event_time").alias("first_time"), F.col("first.address").alias("area"),
         F.col("first.network").alias("network"), F.col("first.browser").alias("browser"), "clicks")
+
+
+def retention(clicks: DataFrame) -> DataFrame:
+    """How many of a day's new visitors came back to a channel, per later day.
+
+    A visitor's cohort is the UTC day of their first click on the channel. The
+    clicks are reduced to one row per visitor, channel and day first, so windows
+    hold a visitor's days and a cohort's days, never clicks or visitors.
+    """
+    days = clicks.select("user_id", "channel_id", F.to_date("event_time").alias("day")).distinct()
+    cohort = F.min("day").over(Window.partitionBy("user_id", "channel_id"))
+    returned = (days.withColumn("cohort", cohort).groupBy("channel_id", "cohort", F.date_diff("day", "cohort").alias("day_no"))
+                .agg(F.count("*").alias("visitors")))
+    size = F.max(F.when(F.col("day_no") == 0, F.col("visitors"))).over(Window.partitionBy("channel_id", "cohort"))
+    return returned.withColumn("cohort_size", size).select(
+        "channel_id", F.date_format("cohort", "yyyyMMdd").alias("cohort_day"), "day_no", "visitors", "cohort_size",
+        (F.col("visitors") / F.col("cohort_size")).alias("retention"))

@@ -66,3 +66,8 @@ def goods_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current member table, and return it."""
     return _as_table(views.member_current(spark, data_dir), spark, "member")
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the version history of the member table, and return it."""
+    return _as_table(views.member_history(spark, data_dir), spark, "member_history")

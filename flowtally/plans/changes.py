@@ -86,23 +86,25 @@ def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(lag).cast("double").alias("mean_lag_ms"))
 
 
-def goods_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goods dump with every later goods change applied, typed."""
-    snapshot = read_table(spark, data_dir, "goods_snapshot").select(*GOODS_COLUMNS)
-    seeded = cg.snapshot_mutations(snapshot, "goods_id", GOODS_TABLE)
-    changes = cg.cell_writes(parse_changes(spark, data_dir)).filter(F.col("target_table") == GOODS_TABLE)
-    cells = cg.apply_mutations(seeded.unionByName(changes))
-    text = cg.pivot_cells(cells, GOODS_COLUMNS[1:])
-
+def goods_rows(cells: DataFrame) -> DataFrame:
+    """Typed goods items, with their ``row_key``, from mirror cells of the goods table; unreadable numbers become null."""
     def number(col: str, sql_type: str):
         return F.expr(f"try_cast(nullif({col}, '') AS {sql_type})").alias(col)
 
-    return text.select(
-        F.expr("try_cast(row_key AS BIGINT)").alias("goods_id"), "goods_name",
+    return cg.pivot_cells(cells, GOODS_COLUMNS[1:]).select(
+        "row_key", F.expr("try_cast(row_key AS BIGINT)").alias("goods_id"), "goods_name",
         number("type_id", "INT"), number("list_price", "DECIMAL(12,2)"),
         number("promo_price", "DECIMAL(12,2)"), number("stock", "INT"), "detail")
 
 
+def goods_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goods dump with every later goods change applied, typed."""
+    snapshot = read_table(spark, data_dir, "goods_snapshot").select(*GOODS_COLUMNS)
+    seeded = cg.snapshot_mutations(snapshot, "goods_id", GOODS_TABLE)
+    changes = cg.cell_writes(parse_changes(spark, data_dir)).filter(F.col("target_table") == GOODS_TABLE)
+    return goods_rows(cg.apply_mutations(seeded.unionByName(changes))).drop("row_key")
+
+
 def goods_type_current(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = mirror_cells(spark, data_dir).filter(F.col("target_table") == GOODS_TYPE_TABLE)
     text = cg.pivot_cells(cells, ["type_name"])
@@ -133,13 +135,23 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cg.capture_changes(binlog_entries(spark, data_dir)).select(*cg.CAPTURE_COLUMNS)
 
 
+def member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed changes of the member table, straight from the decoded log entries."""
+    captured = cg.capture_changes(binlog_entries(spark, data_dir)).filter(F.col("table_name") == "member")
+    return cg.captured_as_changes(captured)
+
+
 def member_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current member mirror built straight from the decoded log entries."""
-    captured = cg.capture_changes(binlog_entries(spark, data_dir)).filter(F.col("table_name") == "member")
-    cells = cg.apply_mutations(cg.cell_writes(cg.captured_as_changes(captured)))
+    cells = cg.apply_mutations(cg.cell_writes(member_changes(spark, data_dir)))
     text = cg.pivot_cells(cells, MEMBER_COLUMNS[1:])
     return text.select(F.col("row_key").alias("member_id"), *MEMBER_COLUMNS[1:])
 
 
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each member, with the time it began and ended."""
+    return cg.row_versions(member_changes(spark, data_dir), MEMBER_COLUMNS[1:]).withColumnRenamed("row_key", "member_id")
+
+
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cg.transaction_summary(binlog_entries(spark, data_dir))

@@ -5,6 +5,8 @@ written with ``row_number`` windows over positions compared as lists, a
 different route from the Spark aggregation.
 """
 
+from flowtally.plans.clicks_sql import PARSED_CLICKS_SQL
+
 # Valid changes: one row per topic record, typed as the parser types them.
 PARSED_CHANGES = r"""
 WITH msgs AS (
@@ -265,3 +267,16 @@ SELECT goods_id,
        CASE WHEN added OR removed THEN CAST([] AS VARCHAR[]) ELSE differing END AS changed_columns
 FROM compared WHERE added OR removed OR len(differing) > 0
 """
+
+GOODS_TRAFFIC_SQL = f"""
+WITH goods AS ({GOODS_CURRENT_SQL}),
+types AS ({GOODS_TYPE_CURRENT_SQL}),
+viewed AS (
+  SELECT product_id, CAST(sum(hits) AS BIGINT) AS views, count(DISTINCT user_id) AS visitors
+  FROM ({PARSED_CLICKS_SQL}) GROUP BY ALL
+)
+SELECT coalesce(CAST(goods_id AS VARCHAR), product_id) AS product_id, goods_id IS NOT NULL AS listed, goods_name, goods.type_id,
+       type_name, list_price, coalesce(views, 0) AS views, coalesce(visitors, 0) AS visitors
+FROM goods LEFT JOIN types ON CAST(goods.type_id AS VARCHAR) = types.row_key
+  FULL JOIN viewed ON CAST(goods_id AS VARCHAR) = product_id
+"""

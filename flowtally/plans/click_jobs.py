@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from flowtally.operators import clicks as ck
 from flowtally.operators import reports as rp
 from flowtally.operators.history import (
-    HISTORY_COLUMNS, history_row_key, lookup, stored_last_visits, upsert_history, visitor_history)
+    HISTORY_COLUMNS, history_row_key, last_visits, lookup, stored_last_visits, upsert_history, visitor_history)
 from flowtally.operators.monitoring import (
     channel_uv_approx as uv_approx, ingest_delay_quantiles as delay_quantiles,
     ingest_quality, late_click_profile as late_profile)
@@ -153,32 +153,36 @@ def archive_clicks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backfill
 
-def run_backfill(clicks: DataFrame, state_dir: str) -> str:
-    """Apply the clicks one UTC day at a time, oldest first.
+def run_backfill(clicks: DataFrame, state_dir: str) -> DataFrame:
+    """Apply the clicks one UTC day at a time, oldest first, and return the reports.
 
-    The clicks are archived by day once; each day then runs as an
-    incremental batch versioned by its date (``yyyyMMdd``), reading the
-    history and totals the previous day left. Finished days are skipped,
-    so a stopped backfill resumes at the first unfinished day. Returns the
-    path of the final totals.
+    The clicks are archived by day once. Each day then stores what it adds to
+    the reports, given the visits of all earlier days, and its own last visits;
+    both tables are merged when read. Finished days are skipped, so a stopped
+    backfill resumes at the first unfinished day.
     """
     spark = clicks.sparkSession
-    archive = f"{state_dir}/archive"
+    archive, reports, history = (f"{state_dir}/{name}" for name in ("archive", "reports", "history"))
     if not storage.is_finished(spark, archive):
         archive_clicks(clicks, archive)
     archived = spark.read.parquet(archive)
     # One small row per calendar day: the schedule of the backfill.
     days = sorted(int(r[0]) for r in archived.select(F.col("event_day").cast("string")).distinct().collect())
-    final = None
     for day in days:
+        if storage.is_finished(spark, f"{history}/v={day}"):
+            continue
         day_clicks = ck.widen_clicks(archived.filter(F.col("event_day") == day).drop("event_day"))
-        final, _ = run_incremental(day_clicks, state_dir, day)
-    return final or ""
+        seen = storage.read_merged(spark, history, last_visits, day)
+        if seen is not None:
+            seen = seen.select("user_id", "channel_id", F.col("last_visited_ms").alias("last_ms"))
+        storage.write_change(rp.click_reports(day_clicks, seen), reports, day, rp.merge_reports)
+        storage.write_change(visitor_history(day_clicks), history, day, last_visits)
+    found = storage.read_merged(spark, reports, rp.merge_reports)
+    return found if found is not None else rp.click_reports(ck.widen_clicks(clicks))
 
 
 def click_backfill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    final = run_backfill(parse_clicks(spark, data_dir), new_run_dir(spark, "click-backfill"))
-    return rp.counters_to_reports(read_counters(spark, final)).select(*rp.REPORT_COLUMNS)
+    return run_backfill(parse_clicks(spark, data_dir), new_run_dir(spark, "click-backfill")).select(*rp.REPORT_COLUMNS)
 
 
 # ------------------------------------------------------------ keyed tables
@@ -221,7 +225,6 @@ def channel_visits_accumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     delta = parse_clicks(spark, data_dir).groupBy("channel_id").agg(F.sum("hits").alias("visited"))
     table = new_run_dir(spark, "channel-totals")
     path = run_channel_totals(delta, stored, table, 1)
-    run_channel_totals(delta, stored, table, 1)
     return spark.read.parquet(path).select("channel_id", "visited")
 
 

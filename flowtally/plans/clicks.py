@@ -131,3 +131,7 @@ def channel_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (clicks.groupBy("channel_id", w.alias("w")).agg(F.sum("hits").alias("clicks"))
             .select("channel_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "clicks"))
+
+
+def channel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.retention(parse_clicks(spark, data_dir))

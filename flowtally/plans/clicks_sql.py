@@ -214,3 +214,16 @@ FROM timed JOIN days USING (day)
 WHERE (watermark IS NULL OR start_ms + 3000 > watermark) AND start_ms + 3000 <= (SELECT max(ms) - 2000 FROM timed)
 GROUP BY channel_id, start_ms
 """
+
+RETENTION_SQL = VALID_CLICKS + """
+, active AS (
+  SELECT DISTINCT channel_id, user_id, CAST(event_time AS DATE) AS day FROM clicks
+), cohorts AS (
+  SELECT channel_id, user_id, min(day) AS cohort FROM active GROUP BY ALL
+)
+SELECT channel_id, strftime(cohort, '%Y%m%d') AS cohort_day, CAST(day - cohort AS INTEGER) AS day_no,
+       count(*) AS visitors, sizes.n AS cohort_size, count(*) / sizes.n AS retention
+FROM active JOIN cohorts USING (channel_id, user_id)
+  JOIN (SELECT channel_id, cohort, count(*) AS n FROM cohorts GROUP BY ALL) AS sizes USING (channel_id, cohort)
+GROUP BY channel_id, cohort, day, sizes.n
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowtally.operators import clicks as ck
 from flowtally.operators import reports as rp
 from flowtally.operators.history import stored_last_visits
+from flowtally.plans.click_jobs import run_backfill
 
 UTC = dt.timezone.utc
 
@@ -104,3 +105,14 @@ def test_history_seeds_flags(spark):
     assert got[3] == (0, 1, 0, 0)
     assert got[4] == (1, 1, 1, 1)
     assert got[5] == (0, 1, 1, 1)
+
+
+def test_daily_backfill_equals_batch_for_ids_with_colons_and_resumes(spark, scratch):
+    rows = [(i, f"u{i % 3}:{i % 2}", "c" if i % 2 else "c:1", ["A", "1:A", ":", None][i % 4], 1, dt.datetime(2024, 1, 1 + i % 3, i % 5, tzinfo=UTC))
+            for i in range(24)]
+    clicks = _clicks(spark, rows).withColumn("network", F.col("browser"))
+    wanted = sorted(map(str, rp.click_reports(clicks).select(*rp.REPORT_COLUMNS).collect()))
+    stored = clicks.withColumns({c: F.lit(None).cast("string") for c in ("category_id", "product_id")} | {
+        c: F.lit(None).cast("bigint") for c in ("entry_time", "leave_time")})
+    for _ in range(2):
+        assert sorted(map(str, run_backfill(stored, scratch).select(*rp.REPORT_COLUMNS).collect())) == wanted
