@@ -179,6 +179,23 @@ def target_table(db_name: Column, table_name: Column) -> Column:
     return F.concat(F.lit("mysql."), db_name, F.lit("."), table_name)
 
 
+def choose_keys(changes: DataFrame, keys: dict[str, list[str]]) -> DataFrame:
+    """Typed changes whose ``row_key`` comes from chosen columns instead of the first one.
+
+    ``keys`` maps ``db.table`` to its key columns; other tables stay as they are.
+    Several values are joined by ``:``, with ``\\`` before each ``:`` and ``\\`` inside
+    them, so different keys never look alike. A missing value counts as empty.
+    """
+    def value(name: str) -> Column:
+        return F.coalesce(F.get(F.filter("columns", lambda x: x["name"] == name), 0)["value"], F.lit(""))
+
+    key = F.col("row_key")
+    for table, names in keys.items():
+        parts = [value(name) if len(names) == 1 else F.regexp_replace(value(name), r"([\\:])", r"\\$1") for name in names]
+        key = F.when(F.concat_ws(".", "db_name", "table_name") == table, F.concat_ws(":", *parts)).otherwise(key)
+    return changes.withColumn("row_key", key)
+
+
 def to_mutations(changes: DataFrame) -> DataFrame:
     """Cell mutations of typed changes (``MUTATION_COLUMNS``), copies of one mutation once."""
     return cell_writes(changes).dropDuplicates(
@@ -288,6 +305,42 @@ def row_versions(changes: DataFrame, columns: list[str]) -> DataFrame:
     return versions.filter("starts").drop("starts")
 
 
+def mirror_by_key(entries: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Current rows of one source table under a key of several columns, from its log entries.
+
+    A change first removes the row under the key of its before image, then
+    writes its whole after image under that image's key. So a row moves when its
+    key changes, and what a key holds depends on its newest change alone. Null
+    values become empty text. ``since`` is when the key got a row that no later
+    change took away. All steps combine before they shuffle, so a row with most
+    of the changes stays cheap.
+    """
+    rows = distinct_entries(entries).filter((F.col("entry_type") == ROW_DATA) & F.col("op").isin(*CHANGE_OPS)).select(
+        log_file_number(F.col("log_file")).alias("file_no"), "log_offset", F.col("event_time").cast("timestamp").alias("time"),
+        "op", F.posexplode("rows").alias("row_index", "row"))
+
+    def image(cells: Column) -> Column:
+        def value(name: str) -> Column:
+            cell = F.get(F.filter(cells, lambda x: x["name"] == name), 0)
+            return F.when(cell.isNotNull(), F.coalesce(cell["value"], F.lit("")))
+        return F.struct(*[F.coalesce(value(name), F.lit("")).alias(name) if name in keys else value(name).alias(name) for name in [*keys, *columns]])
+
+    both = rows.select(F.struct("file_no", "log_offset", "row_index").alias("at"), "time",
+                       F.when(F.col("op") != "INSERT", image(F.col("row.before"))).alias("before"),
+                       F.when(F.col("op") != "DELETE", image(F.col("row.after"))).alias("after"))
+    same = F.lit(True)
+    for name in keys:
+        same = same & F.col(f"before.{name}").eqNullSafe(F.col(f"after.{name}"))
+    left = F.when(F.col("before").isNotNull() & ~same, F.struct(F.lit(False).alias("held"), F.col("before").alias("image")))
+    came = F.when(F.col("after").isNotNull(), F.struct(F.lit(True).alias("held"), F.col("after").alias("image")))
+    steps = both.select("at", "time", F.explode(F.array_compact(F.array(left, came))).alias("step")).select("at", "time", "step.held", "step.image.*")
+    newest = steps.groupBy(*keys).agg(F.max(F.struct("at", "held", F.struct(*columns).alias("image"))).alias("last"),
+                                      F.max(F.when(~F.col("held"), F.col("at"))).alias("emptied")).filter("last.held")
+    begun = (steps.filter("held").join(newest.select(*keys, "emptied"), keys).filter(F.col("emptied").isNull() | (F.col("at") > F.col("emptied")))
+             .groupBy(*keys).agg(F.min(F.struct("at", "time")).alias("first")))
+    return newest.join(begun, keys).select(*keys, "last.image.*", F.col("first.time").alias("since"))
+
+
 def row_view(cells: DataFrame) -> DataFrame:
     """One row per mirrored row with its cells as a map (bounded by the
     table's column count)."""

@@ -87,3 +87,22 @@ def channel_uv_approx(clicks: DataFrame, rsd: float | None = None) -> DataFrame:
                 else F.approx_count_distinct("user_id", rsd))
     return clicks.groupBy("channel_id", F.col("day_key").alias("day")).agg(
         F.sum("hits").alias("pv"), visitors.cast("double").alias("uv_estimate"))
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Gaps in the offsets of each topic partition, with the arrival times of the records around them.
+
+    Offsets are compared within blocks, and blocks by a summary of one row each,
+    so no task holds a whole partition of the topic.
+    """
+    seen = messages.groupBy("msg_partition", "msg_offset").agg(F.min(F.col("broker_time").cast("timestamp")).alias("time")).withColumn(
+        "block", F.floor(F.col("msg_offset") / OFFSET_CHUNK))
+    record = F.struct(F.col("msg_offset").alias("offset"), "time")
+    in_block = Window.partitionBy("msg_partition", "block").orderBy("msg_offset")
+    inside = seen.select("msg_partition", F.lag(record).over(in_block).alias("before"), record.alias("after"))
+    blocks = seen.groupBy("msg_partition", "block").agg(F.min(record).alias("after"), F.max(record).alias("last"))
+    between = blocks.select("msg_partition", F.lag("last").over(Window.partitionBy("msg_partition").orderBy("block")).alias("before"), "after")
+    gaps = inside.unionByName(between).filter(F.col("after.offset") > F.col("before.offset") + 1)
+    return gaps.select("msg_partition", (F.col("before.offset") + 1).alias("first_missing"), (F.col("after.offset") - 1).alias("last_missing"),
+                       (F.col("after.offset") - F.col("before.offset") - 1).alias("missing"),
+                       F.col("before.time").alias("before_time"), F.col("after.time").alias("after_time"))

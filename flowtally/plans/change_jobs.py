@@ -71,3 +71,9 @@ def member_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the version history of the member table, and return it."""
     return _as_table(views.member_history(spark, data_dir), spark, "member_history")
+
+
+def member_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the member table in order of city and member, and return it."""
+    rows = views.member_by_city(spark, data_dir).repartitionByRange("city", "member_id").sortWithinPartitions("city", "member_id")
+    return _as_table(rows, spark, "member_by_city")

@@ -153,5 +153,12 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cg.row_versions(member_changes(spark, data_dir), MEMBER_COLUMNS[1:]).withColumnRenamed("row_key", "member_id")
 
 
+def member_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member table keyed by city and member, so that a city's members lie together."""
+    entries = binlog_entries(spark, data_dir).filter(F.col("table_name") == "member")
+    others = [c for c in MEMBER_COLUMNS if c not in ("city", "member_id")]
+    return cg.mirror_by_key(entries, ["city", "member_id"], others)
+
+
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cg.transaction_summary(binlog_entries(spark, data_dir))

@@ -24,7 +24,7 @@ from flowtally.operators.history import (
     HISTORY_COLUMNS, history_row_key, last_visits, lookup, stored_last_visits, upsert_history, visitor_history)
 from flowtally.operators.monitoring import (
     channel_uv_approx as uv_approx, ingest_delay_quantiles as delay_quantiles,
-    ingest_quality, late_click_profile as late_profile)
+    ingest_quality, late_click_profile as late_profile, offset_gaps)
 from flowtally.plans.clicks import click_messages, parse_clicks, valid_clicks
 from flowtally.session import new_run_dir, use_utc
 from flowtally.sources import storage
@@ -292,3 +292,11 @@ def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return uv_approx(valid_clicks(spark, data_dir))
+
+
+def topic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records lost before they reached the stored copies of the click and the change topic."""
+    use_utc(spark)
+    gaps = [offset_gaps(read_table(spark, data_dir, table)).select(F.lit(topic).alias("topic"), "*")
+            for topic, table in (("clicks", "click_messages"), ("changes", "change_messages"))]
+    return gaps[0].unionByName(gaps[1])

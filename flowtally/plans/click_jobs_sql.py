@@ -202,3 +202,16 @@ SELECT channel_id, grain, period, CAST(sum(hits) AS BIGINT) AS pv, count(DISTINC
        CAST(sum(is_new) AS BIGINT) AS new_count, count(DISTINCT user_id) - CAST(sum(is_new) AS BIGINT) AS old_count
 FROM grains GROUP BY ALL
 """
+
+TOPIC_GAPS_SQL = """
+WITH seen AS (
+  SELECT 'clicks' AS topic, msg_partition, msg_offset, broker_time FROM click_messages
+  UNION SELECT 'changes', msg_partition, msg_offset, broker_time FROM change_messages
+), following AS (
+  SELECT *, lead(msg_offset) OVER next AS next_offset, lead(broker_time) OVER next AS next_time
+  FROM seen WINDOW next AS (PARTITION BY topic, msg_partition ORDER BY msg_offset)
+)
+SELECT topic, msg_partition, msg_offset + 1 AS first_missing, next_offset - 1 AS last_missing, next_offset - msg_offset - 1 AS missing,
+       broker_time AS before_time, next_time AS after_time
+FROM following WHERE next_offset > msg_offset + 1
+"""

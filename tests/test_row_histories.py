@@ -98,3 +98,41 @@ def test_goods_merge_reports_what_each_day_changed(spark, scratch, monkeypatch):
         before = after
     assert len(days) > 3 and sum(row[1] for row in report) and sum(row[2] for row in report)
     assert [tuple(r) for r in goods.merge_goods_by_day(snapshot, every_fifth, f"{scratch}/state").orderBy("day").collect()] == report
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_members_by_city_move_with_their_key(spark, scale):
+    folder = data_dir(scale)
+    entries = changes.binlog_entries(spark, folder).filter("table_name = 'member'").collect()
+    seen, held = set(), {}
+    for entry in sorted(entries, key=lambda e: (int(e.log_file.rsplit(".")[-1]), e.log_offset, e.fetch_no)):
+        if (entry.log_file, entry.log_offset) in seen:
+            continue
+        seen.add((entry.log_file, entry.log_offset))
+        for row in entry.rows if entry.op in cg.CHANGE_OPS else []:
+            before, after = ({c.name: c.value or "" for c in image} if image and op != entry.op else None
+                             for image, op in ((row.before, "INSERT"), (row.after, "DELETE")))
+            key = after and (after.get("city", ""), after.get("member_id", ""))
+            since = held[key][-1] if key in held else entry.event_time
+            if before:
+                held.pop((before.get("city", ""), before.get("member_id", "")), None)
+            if after:
+                held[key] = (*key, *(after.get(c) for c in ("nick", "level", "points", "remark")), since)
+    found = change_jobs.member_by_city(spark, folder)
+    assert found.columns == ["city", "member_id", "nick", "level", "points", "remark", "since"]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, held.values())) and held
+
+
+def test_chosen_keys_route_and_fold_rows(spark):
+    columns = "columns ARRAY<STRUCT<name: STRING, value: STRING, changed: BOOLEAN>>"
+    schema = f"db_name STRING, table_name STRING, op STRING, log_file_no BIGINT, log_offset BIGINT, row_index INT, row_key STRING, {columns}"
+
+    def change(offset, op, a, b, c, table="t"):
+        return ("s", table, op, 1, offset, 0, a, [("a", a, False), ("b", b, False), ("c", c, True)])
+
+    rows = spark.createDataFrame([
+        change(1, "INSERT", "x:", "y", "1"), change(2, "INSERT", "x", ":y", "2"), change(3, "UPDATE", "x:", "y", "3"),
+        change(4, "DELETE", "x", ":y", ""), change(5, "INSERT", "p", None, "5"), change(6, "INSERT", "p", "q", "6", table="u")], schema)
+    cells = cg.apply_mutations(cg.to_mutations(cg.choose_keys(rows, {"s.t": ["a", "b"], "s.u": ["b"]}))).filter("column_name = 'c'")
+    assert {(r.target_table, r.row_key, r.column_value) for r in cells.collect()} == {
+        ("mysql.s.t", r"x\::y", "3"), ("mysql.s.t", "p:", "5"), ("mysql.s.u", "q", "6")}
