@@ -41,7 +41,8 @@ def count_words(docs: DataFrame, text: str = "text", least_length: int = LEAST_L
     Words are runs of Latin letters, accented ones included; A-Z count as lower
     case. A null text has no words; repeated rows count again.
     """
-    words = docs.select(F.explode(F.regexp_extract_all(lower_ascii(F.col(text)), F.lit(f"({LETTERS})"))).alias("word"))
+    # The outer form of explode keeps Spark from searching each text again for a filter on those without words.
+    words = docs.select(F.explode_outer(F.regexp_extract_all(lower_ascii(F.col(text)), F.lit(f"({LETTERS})"))).alias("word"))
     return (words.where(F.length("word") >= least_length).groupBy("word").agg(F.count("*").alias("n"))
             .where(F.col("n") >= least_count))
 
