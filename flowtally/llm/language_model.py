@@ -1,14 +1,16 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 The chance of a word is the chance of its class after the words before it, times
-its share of that class. Classes come from a softmax over weights of hashed
-features: the previous word, the previous two, and the one before the last. The
-most frequent words are a class each; the others fall into classes by their first
-letters. Weights are trained by gradient updates in every task, averaged over
-tasks after each round. Every training text is used once.
-
-Word counts are exact and never broadcast. A block of documents asks, for each of
-its words once, the task in charge of that range of word hashes.
+its share of that class. A class is chosen in two steps, a group and then a member
+of it, each by a softmax over weights of hashed features: the previous word, the
+one before it, the classes of both, and the class of the third word back. The most
+frequent words are a class each; the others fall into classes by their first letters. Weights are trained by
+gradient updates in every task, averaged after each round. Every training text is
+used once.
+
+The model grows with its corpus: classes with the distinct words, rows of weights
+with the tokens. Word counts are exact and never broadcast. A block of documents
+asks, for each of its words once, the task in charge of that range of word hashes.
 """
 
 from __future__ import annotations
@@ -23,115 +25,171 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from flowtally.llm.repeats import BLOCK_BYTES, mixed
 
-HEAD_CLASSES = 31
-TAIL_CLASSES = 32
-FEATURE_BITS = 13
 ROUNDS = 2
-RATE = 0.1
-
-_CLASSES = HEAD_CLASSES + TAIL_CLASSES
-_TOKENS_AT_ONCE = 1 << 14
+RATE = 0.12
+LEAST_WIDTH, MOST_WIDTH = 8, 40
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 20
+
+_LETTERS = 1024
+_BLOCKS_A_BUCKET = 16
+_BYTES_AT_ONCE = 1 << 18
+_CHOICES_AT_ONCE = 1 << 12
+_ROWS_AT_ONCE = 64
+_TOKENS_A_ROW = 8
 _END = b"\n"
-_ASKED = "bucket bigint, block bigint, words binary, counts binary, classes binary"
-_COUNTED = "block bigint, bucket bigint, counts binary, tokens bigint, words bigint, mass array<double>, top array<struct<n: bigint, word: bigint, tail: int>>"
-
-
-def _tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and the end of a text, and the class that the first letters of each give."""
-    words = [*text.lower().split(), _END]
+_ASKED = "bucket bigint, block bigint, words binary, counts binary, letters binary"
+_COUNTED = ("block bigint, bucket bigint, counts binary, tokens bigint, words bigint, mass array<double>, "
+            "top array<struct<n: bigint, word: bigint, letters: int>>")
+
+
+def _pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
+    """Texts in order, a bounded number of bytes at a time unless one is longer."""
+    piece, size = [], 0
+    for value in texts:
+        piece.append(value.as_py())
+        size += len(piece[-1]) + 1
+        if size >= _BYTES_AT_ONCE:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and the end of each text, a number for the first letters of each, and where texts start."""
+    words, starts = [], []
+    for text in texts:
+        starts.append(len(words))
+        words += text.lower().split()
+        words.append(_END)
     keys = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
-    joined = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
-    starts = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
-    letters = mixed(joined[starts] * np.uint64(256) + joined[starts + 1])
-    return keys, (letters % np.uint64(TAIL_CLASSES)).astype(np.uint8)
+    joined = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    first = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    first = np.concatenate([[0], first[:-1]])
+    letters = mixed(joined[first].astype(np.uint64) * np.uint64(256) + joined[first + 1])
+    return keys, (letters % np.uint64(_LETTERS)).astype(np.uint16), np.array(starts)
 
 
 @dataclass(frozen=True)
 class Counts:
-    """Training totals: tokens, distinct words, the most frequent words, and the mass of the other classes."""
+    """Training totals: tokens, distinct words, the most frequent words, and the mass of the others by first letters."""
     tokens: int
     words: int
     head: np.ndarray
     head_counts: np.ndarray
-    tail_mass: np.ndarray
+    letter_mass: np.ndarray
+
+    @property
+    def width(self) -> int:
+        """Choices in each of the two steps, so classes are its square."""
+        return int(np.clip(round(self.words ** 0.2), LEAST_WIDTH, MOST_WIDTH))
+
+    @property
+    def rows(self) -> int:
+        """Rows of weights; hashed features share all but the constant ones."""
+        return int(np.clip(16 * self.tokens ** 0.5, LEAST_ROWS, MOST_ROWS))
 
-    def class_mass(self) -> np.ndarray:
-        return np.concatenate([self.head_counts, np.zeros(HEAD_CLASSES - len(self.head)), self.tail_mass])
+    @property
+    def tail(self) -> int:
+        """Classes of the words that have none of their own."""
+        return self.width ** 2 - len(self.head)
 
-    def classes(self, keys: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    def mass(self) -> np.ndarray:
+        """Tokens of each class, and one for each of its words."""
+        return np.concatenate([self.head_counts, np.bincount(np.arange(_LETTERS) % self.tail, self.letter_mass, self.tail)])
+
+    def classes(self, keys: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        tail = letters.astype(np.int64) % self.tail + len(self.head)
         if not len(self.head):
-            return tail + HEAD_CLASSES
+            return tail
         order = np.argsort(self.head)
         near = order[np.minimum(np.searchsorted(self.head[order], keys), len(self.head) - 1)]
-        return np.where(self.head[near] == keys, near, tail.astype(np.int64) + HEAD_CLASSES)
-
-
-def _features(keys: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: a constant one and three for the words before it."""
-    before = np.concatenate([np.zeros(2, np.uint64), keys[:-1]])
-    last, earlier = before[1:], before[:-1]
-    seen = np.stack([np.zeros_like(keys), mixed(last + np.uint64(1)), mixed(earlier * np.uint64(3) + np.uint64(2)),
-                     mixed(last * np.uint64(5) + mixed(earlier))])
-    return (seen >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+        return np.where(self.head[near] == keys, near, tail)
+
+    def first_weights(self) -> np.ndarray:
+        """The constant features start at the frequencies of groups and of their members; all else at zero."""
+        weights, mass = np.zeros((self.rows, self.width), np.float32), (self.mass() + 1).reshape(self.width, -1)
+        weights[0] = np.log(mass.sum(axis=1))
+        weights[1:self.width + 1] = np.log(mass)
+        return weights
+
+    def choices(self, keys: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the groups of all tokens, then for their members: the rows of weights in force, and what was chosen."""
+        def before(values: np.ndarray, places: int) -> np.ndarray:
+            found = np.zeros(len(values), np.uint64)
+            found[places:] = values[:-places]
+            for place in range(places):  # nothing comes before the start of a text
+                found[np.minimum(starts + place, len(found) - 1)] = 0
+            return found
+
+        group, member = np.divmod(classes, self.width)
+        kinds = classes.astype(np.uint64) + np.uint64(1)
+        seen = np.stack([mixed(before(keys, 1) + np.uint64(1)), mixed(before(keys, 2) * np.uint64(3) + np.uint64(2)),
+                         mixed((before(kinds, 1) << np.uint64(16) | before(kinds, 2)) + np.uint64(1 << 32)),
+                         mixed(before(kinds, 3) + np.uint64(1 << 33))])
+        seen = np.concatenate([seen, mixed(seen + (group + 1).astype(np.uint64))], axis=1)
+        shared = np.uint64(self.rows - self.width - 1)
+        features = np.empty((len(seen) + 1, 2 * len(keys)), np.int32)
+        features[0] = np.concatenate([np.zeros_like(group), group + 1])
+        features[1:] = ((seen >> np.uint64(32)) * shared >> np.uint64(32)) + np.uint64(self.width + 1)
+        return features, np.concatenate([group, member])
 
 
 def _log_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features].sum(axis=0)
+    scores = weights[features[0]]
+    for rows in features[1:]:
+        scores += weights[rows]
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
 
 
-def _updated(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
+def _update(weights: np.ndarray, pulled: np.ndarray, met: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
     """One gradient step on a batch, in place; rows that were pulled often move less."""
     pull = -np.exp(_log_chances(weights, features))
-    pull[np.arange(len(classes)), classes] += 1
-    for rows in features:
-        order = np.argsort(rows)
-        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        step = np.add.reduceat(pull[order], first, axis=0)
-        row = rows[order][first]
-        seen[row] += (step ** 2).mean(axis=1)
-        weights[row] += RATE * step / np.sqrt(seen[row])[:, None]
+    pull[np.arange(len(chosen)), chosen] += 1
+    rows = features.ravel()
+    order = np.argsort(rows)
+    rows = rows[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    step, row = np.add.reduceat(pull[order % len(chosen)], first, axis=0), rows[first]
+    pulled[row] += (step ** 2).mean(axis=1)
+    met[row] += np.diff(first, append=len(rows))
+    weights[row] += RATE * step / np.sqrt(pulled[row])[:, None]
 
 
 def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.ndarray:
-    """Update ``weights`` on each partition of ``texts``; average each row by tokens over the partitions that changed it."""
+    """Update ``weights`` on each partition of ``texts``; average each row by how often partitions met it."""
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, total = weights.copy(), np.full(len(weights), 1e-3, np.float32), 0
-        waiting, size = [], 0
-
-        def learn() -> None:
-            features, classes = (np.concatenate(part, axis=-1) for part in zip(*waiting))
-            for at in range(0, len(classes), _TOKENS_AT_ONCE):
-                part = slice(at, at + _TOKENS_AT_ONCE)
-                _updated(own, seen, features[:, part], classes[part])
-
+        own, pulled, met = weights.copy(), np.full(len(weights), 1e-3, np.float32), np.zeros(len(weights), np.float32)
         for batch in batches:
-            for value in batch.column(0):
-                keys, tail = _tokens(value.as_py())
-                waiting.append((_features(keys), counts.classes(keys, tail)))
-                size, total = size + len(keys), total + len(keys)
-                if size >= _TOKENS_AT_ONCE:
-                    learn()
-                    waiting, size = [], 0
-        if waiting:
-            learn()
-        if total:
-            changed = np.flatnonzero((own != weights).any(axis=1))
-            rows = (own[changed] * total).astype(np.float32)
-            yield pa.record_batch({"row": pa.array(changed, pa.int32()), "tokens": pa.array([total] * len(rows), pa.int64()),
-                                   "weights": pa.array([row.tobytes() for row in rows], pa.binary())})
+            for piece in _pieces(batch.column(0)):
+                keys, letters, starts = _tokens(piece)
+                features, chosen = counts.choices(keys, starts, counts.classes(keys, letters))
+                # Every batch takes choices from all over the piece, groups and members alike.
+                parts = -(-len(chosen) // _CHOICES_AT_ONCE)
+                for part in range(parts):
+                    _update(own, pulled, met, features[:, part::parts], chosen[part::parts])
+        for at in range(0, len(own), _ROWS_AT_ONCE):
+            part = slice(at, at + _ROWS_AT_ONCE)
+            if met[part].any():
+                yield pa.record_batch({"at": pa.array([at], pa.int32()), "met": pa.array([met[part].tobytes()], pa.binary()),
+                                       "moved": pa.array([(own - weights)[part].astype(np.float16).tobytes()], pa.binary())})
 
     def average(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["weights"].to_pylist()), np.float32).reshape(len(table), -1)
-        mean = rows.sum(axis=0, dtype=np.float64) / sum(table["tokens"].to_pylist())
-        return pa.table({"row": table["row"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
+        total = sums = 0
+        for met, moved in zip(table["met"], table["moved"]):
+            met = np.frombuffer(met.as_py(), np.float32).astype(np.float64)[:, None]
+            total, sums = total + met, sums + met * np.frombuffer(moved.as_py(), np.float16).reshape(len(met), -1)
+        mean = (sums / np.maximum(total, 1)).astype(np.float32)
+        return pa.table({"at": table["at"][:1], "moved": pa.array([mean.tobytes()], pa.binary())})
 
-    parts = texts.mapInArrow(update, "row int, tokens bigint, weights binary")
     learned = weights.copy()
-    for row in parts.groupBy("row").applyInArrow(average, "row int, weights binary").collect():
-        learned[row["row"]] = np.frombuffer(row["weights"], np.float32)
+    for row in (texts.mapInArrow(update, "at int, met binary, moved binary")
+                .groupBy("at").applyInArrow(average, "at int, moved binary").toLocalIterator()):
+        moved = np.frombuffer(row["moved"], np.float32).reshape(-1, weights.shape[1])
+        learned[row["at"]:row["at"] + len(moved)] += moved
     return learned
 
 
@@ -139,48 +197,53 @@ def _count(blocks: DataFrame, buckets: int) -> DataFrame:
     """For each block and bucket, the training counts of the words asked for, in order; and a row of totals per bucket."""
 
     def ask(table: pa.Table) -> pa.Table:
-        found = [(*_tokens(text.as_py()), held.as_py()) for text, held in zip(table["body"], table["held_out"])]
+        found = [_tokens(piece) for piece in _pieces(table["body"])]
         keys, place, number = np.unique(np.concatenate([keys for keys, _, _ in found]), return_index=True, return_inverse=True)
-        learned = np.concatenate([np.full(len(keys), not held) for keys, _, held in found])
+        sizes = np.concatenate([np.diff(starts, append=len(keys)) for keys, _, starts in found])
+        learned = np.repeat(~table["held_out"].to_numpy(), sizes)
         counts = np.bincount(number, learned, len(keys)).astype(np.int64)
-        classes = np.concatenate([tail for _, tail, _ in found])[place]
+        letters = np.concatenate([letters for _, letters, _ in found])[place]
         bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
         return pa.table({"bucket": bucket[cuts], "block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()),
                          **{name: pa.array([values[part].tobytes() for part in parts], pa.binary())
-                            for name, values in (("words", keys), ("counts", counts), ("classes", classes))}})
+                            for name, values in (("words", keys), ("counts", counts), ("letters", letters))}})
 
     def add(table: pa.Table) -> pa.Table:
-        keys, counts, classes = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in
-                                 (("words", np.uint64), ("counts", np.int64), ("classes", np.uint8)))
+        keys, counts, letters = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in
+                                 (("words", np.uint64), ("counts", np.int64), ("letters", np.uint16)))
         words, place, number = np.unique(keys, return_index=True, return_inverse=True)
         total = np.bincount(number, counts, len(words)).astype(np.int64)
         known = total > 0
-        mass = np.bincount(classes[place][known], total[known] + 1, TAIL_CLASSES)
-        top = np.lexsort((words, -total))[:HEAD_CLASSES]
+        mass = np.bincount(letters[place][known], total[known] + 1, _LETTERS)
+        top = np.lexsort((words, -total))[:MOST_WIDTH ** 2 // 2]
         ends = np.cumsum([len(value) // 8 for value in table["words"].to_pylist()])
         rows = [{"block": block, "bucket": bucket, "counts": part.tobytes()} for block, bucket, part in
                 zip(table["block"].to_pylist(), table["bucket"].to_pylist(), np.split(total[number], ends[:-1]))]
         rows.append({"block": -1, "tokens": int(total.sum()), "words": int(known.sum()), "mass": mass.tolist(),
                      "top": [{"n": int(total[i]), "word": int(words[i].view(np.int64)),
-                              "tail": int(classes[place[i]])} for i in top if total[i]]})
+                              "letters": int(letters[place[i]])} for i in top if total[i]]})
         return pa.Table.from_pylist(rows, schema=pa.schema([
             ("block", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64()),
-            ("mass", pa.list_(pa.float64())), ("top", pa.list_(pa.struct([("n", pa.int64()), ("word", pa.int64()), ("tail", pa.int32())])))]))
+            ("mass", pa.list_(pa.float64())), ("top", pa.list_(pa.struct([("n", pa.int64()), ("word", pa.int64()), ("letters", pa.int32())])))]))
 
     return blocks.groupBy("block").applyInArrow(ask, _ASKED).groupBy("bucket").applyInArrow(add, _COUNTED)
 
 
 def _totals(counted: DataFrame) -> Counts:
     totals = counted.where("block = -1")
-    sums = totals.agg(F.sum("tokens"), F.sum("words"), *[F.sum(F.col("mass")[i]) for i in range(TAIL_CLASSES)]).first()
-    top = totals.select(F.explode("top").alias("t")).select("t.*").orderBy(F.desc("n"), "word").limit(HEAD_CLASSES).collect()
-    head = np.array([row["word"] for row in top], np.int64).view(np.uint64)
-    mass = np.array([value or 0 for value in sums[2:]], np.float64)
+    tokens, words = totals.agg(F.sum("tokens"), F.sum("words")).first()
+    mass = np.zeros(_LETTERS)
+    for row in totals.select(F.posexplode("mass").alias("letters", "n")).groupBy("letters").agg(F.sum("n").alias("n")).collect():
+        mass[row["letters"]] = row["n"]
+    counts = Counts(tokens or 0, words or 0, np.zeros(0, np.uint64), np.zeros(0), mass)
+    top = (totals.select(F.explode("top").alias("t")).select("t.*").orderBy(F.desc("n"), "word")
+           .limit(counts.width ** 2 // 2).collect())
     for row in top:  # a class of its own takes a word out of the others
-        mass[row["tail"]] -= row["n"] + 1
-    return Counts(sums[0] or 0, sums[1] or 0, head, np.array([row["n"] for row in top], np.float64), mass)
+        mass[row["letters"]] -= row["n"] + 1
+    return Counts(counts.tokens, counts.words, np.array([row["word"] for row in top], np.int64).view(np.uint64),
+                  np.array([row["n"] for row in top], np.float64), mass)
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,38 +258,43 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     """
     rows = docs.select(F.col(doc_id).alias("doc"), F.coalesce(text, F.lit("")).cast("binary").alias("body"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    buckets = (rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // BLOCK_BYTES + 1
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc", "body"), F.lit(buckets)))
-    counted = _count(blocks, buckets).checkpoint()
+    size = (rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // BLOCK_BYTES + 1
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc", "body"), F.lit(size)))
+    counted = _count(blocks, size // _BLOCKS_A_BUCKET + 1).checkpoint()
     counts = _totals(counted)
-    weights = np.zeros((1 << FEATURE_BITS, _CLASSES), np.float32)
-    weights[0] = np.log(counts.class_mass() + 1)  # the constant feature starts at the classes' frequencies
+    weights = counts.first_weights()
+    # A task sees each row often enough to be worth sending back, so what tasks send stays in proportion to the texts.
+    tasks = counts.tokens // (ROUNDS * _TOKENS_A_ROW * counts.rows) + 1
     for number in range(ROUNDS):
         turn = F.pmod(F.xxhash64("body"), F.lit(ROUNDS)) == number
-        weights = _train_round(rows.where(~F.col("held_out") & turn).select("body"), counts, weights)
+        weights = _train_round(rows.where(~F.col("held_out") & turn).select("body").coalesce(tasks), counts, weights)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = [_tokens(value.as_py()) for value in table["body"]]
-        words = np.unique(np.concatenate([keys for keys, _ in found])) if found else []
+        found = [_tokens(piece) for piece in _pieces(table["body"])]
         parts = sorted(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()))
         known = np.frombuffer(b"".join(part for _, part in parts), np.int64)
-        made = []
-        for keys, tail in found:
-            seen = known[np.searchsorted(words, keys)]
-            classes, features = counts.classes(keys, tail), _features(keys)
-            chance = 0.0
-            for at in range(0, len(keys), _TOKENS_AT_ONCE):
-                part = slice(at, at + _TOKENS_AT_ONCE)
+        if found:
+            known = known[np.unique(np.concatenate([keys for keys, _, _ in found]), return_inverse=True)[1]]
+        made, at, mass = [], 0, counts.mass()
+        for keys, letters, starts in found:
+            seen, at = known[at:at + len(keys)], at + len(keys)
+            classes = counts.classes(keys, letters)
+            features, chosen = counts.choices(keys, starts, classes)
+            chance = np.empty(len(chosen))
+            for first in range(0, len(chosen), _CHOICES_AT_ONCE):
+                part = slice(first, first + _CHOICES_AT_ONCE)
                 logs = _log_chances(weights, features[:, part])
-                chance += float(logs[np.arange(len(logs)), classes[part]].sum(dtype=np.float64))
-            rare = classes >= HEAD_CLASSES
-            chance += float(np.log((seen[rare] + 1) / (counts.tail_mass[tail[rare]] + 1)).sum())
-            made.append((len(keys), int((seen > 0).sum()), counts.tokens,
-                         float(np.log10((seen + 1) / (counts.tokens + counts.words + 1)).sum()), chance / np.log(10)))
+                chance[part] = logs[np.arange(len(logs)), chosen[part]]
+            chance = chance[:len(keys)] + chance[len(keys):]
+            chance += np.where(classes >= len(counts.head), np.log((seen + 1) / (mass[classes] + 1)), 0)
+            base = np.log10((seen + 1) / (counts.tokens + counts.words + 1))
+            made.append((np.diff(starts, append=len(keys)), np.add.reduceat((seen > 0).astype(np.int64), starts),
+                         np.full(len(starts), counts.tokens), np.add.reduceat(base, starts), np.add.reduceat(chance, starts) / np.log(10)))
         names = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
         kinds = (pa.int64(),) * 3 + (pa.float64(),) * 2
         return pa.table({"doc": table["doc"], "held_out": table["held_out"],
-                         **{name: pa.array([row[i] for row in made], kinds[i]) for i, name in enumerate(names)}})
+                         **{name: pa.array(np.concatenate([part[i] for part in made]) if made else [], kinds[i])
+                            for i, name in enumerate(names)}})
 
     kind = dict(rows.dtypes)["doc"]
     answers = counted.where("block >= 0").select("block", "bucket", "counts")

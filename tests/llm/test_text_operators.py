@@ -152,9 +152,11 @@ def test_quality_model_grades_unseen_texts(spark):
 
 
 def test_language_model_beats_word_frequencies_on_unseen_texts(spark):
+    chance = random.Random(7)
+
     def text(i: int) -> str:
         one, other = ("ab", "cd") if i % 2 else ("xy", "zw")
-        return " ".join(RANDOM.choice((one, other)) + RANDOM.choice("123") for _ in range(60))
+        return " ".join(chance.choice((one, other)) + chance.choice("123") for _ in range(60))
 
     rows = spark.createDataFrame([(i, text(i)) for i in range(300)] + [(300, None), (301, "Unseen")], "doc_id INT, text STRING")
     scored = language_model.score_texts(rows, F.col("doc_id") % 5 == 1).collect()
@@ -188,18 +190,36 @@ def test_a_text_copied_to_a_third_of_the_rows_keeps_its_terms(spark):
 
 def test_rows_of_weights_are_averaged_over_the_partitions_that_saw_them(spark):
     none = np.zeros(0, np.uint64)
-    counts = language_model.Counts(0, 0, none, none.astype(float), np.zeros(language_model.TAIL_CLASSES))
-    weights = np.zeros((1 << language_model.FEATURE_BITS, language_model._CLASSES), np.float32)
+    counts = language_model.Counts(0, 0, none, none.astype(float), np.zeros(language_model._LETTERS))
+    weights = np.zeros((counts.rows, counts.width), np.float32)
 
     def learned(texts: list[str]) -> np.ndarray:
         parts = spark.sparkContext.parallelize([(bytearray(text.encode()),) for text in texts], len(texts))
         return language_model._train_round(spark.createDataFrame(parts, "body BINARY"), counts, weights)
 
-    after_rare = language_model._features(language_model._tokens(b"rare word")[0])[1, 1]
+    keys, letters, starts = language_model._tokens([b"rare word"])
+    after_rare = counts.choices(keys, starts, counts.classes(keys, letters))[0][1, 1]
     alone = learned(["rare word"])[after_rare]
     assert alone.any() and np.allclose(learned(["rare word", "some other", "some other", "some other"])[after_rare], alone)
 
 
+def test_language_model_counts_match_a_plain_version(spark):
+    texts = [None, "", " \t", "One one ONE two", "É é\x85x", "three\x0btwo", *[prose(40) for _ in range(20)], "one " * 3000]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)] + [(3, texts[3])], "doc_id INT, text STRING")
+    words = [(text or "").encode().lower().split() + [None] for text in texts]
+    learned = [word for i, found in enumerate(words) for word in found * (2 if i == 3 else 1) if i % 4 != 2]
+    counts = {word: learned.count(word) for word in set(learned)}
+    scored = language_model.score_texts(rows, F.col("doc_id") % 4 == 2).collect()
+    assert len(scored) == len(texts) + 1
+    for row in scored:
+        found = words[row.doc_id]
+        base = sum(np.log10((counts.get(word, 0) + 1) / (len(learned) + len(counts) + 1)) for word in found)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(word in counts for word in found), len(learned))
+        assert np.isclose(row.base_score, base) and row.score < 0
+    assert language_model.score_texts(rows.limit(0), F.lit(False)).count() == 0
+
+
+
 def test_a_common_line_in_many_surroundings_does_not_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 2_000)
     monkeypatch.setattr(repeats, "CROWDED_ITEMS", 50)
