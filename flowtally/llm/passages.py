@@ -34,7 +34,10 @@ class WordPassages(Matcher):
     def items(self, units: np.ndarray, hasher: Hasher, seeds: np.ndarray, shared: np.ndarray, crowded: np.ndarray) -> Items:
         start = np.flatnonzero(shared)
         key = hasher.runs(hasher.sums(units), start, start + self.length)
-        return Items(key, key, start, np.ones(len(start), np.uint8), key)
+        return Items(key, key, start, np.ones(len(start), np.uint8))
+
+    def contents(self, units: np.ndarray, items: Items) -> np.ndarray:
+        return items.key
 
     def covered(self, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
         _, low, _, number = _first(content.view(np.uint64).ravel(), docs)

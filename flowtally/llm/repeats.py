@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 BLOCK_BYTES = 8_000_000
 CROWDED_ITEMS = 4096
 
-_UNITS_AT_ONCE = 1 << 20
+_UNITS_AT_ONCE = 1 << 17
 _OFTEN = 64
 _MOST_COUNTED = (1 << 15) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -85,7 +85,6 @@ class Items:
     seed: np.ndarray
     start: np.ndarray
     count: np.ndarray
-    content: np.ndarray
 
 
 class Matcher(ABC):
@@ -105,19 +104,15 @@ class Matcher(ABC):
         Those for which ``crowded`` is true too are items of their own, and their ``seed`` is their own hash.
         """
 
+    @abstractmethod
+    def contents(self, units: np.ndarray, items: Items) -> np.ndarray:
+        """What ``covered`` needs to know of each item."""
+
     @abstractmethod
     def covered(self, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
         """Bits for each item: the windows that an item with a smaller document also holds."""
 
 
-def _seeds(matcher: Matcher, units: np.ndarray, hasher: Hasher) -> np.ndarray:
-    """The seed of each window."""
-    if len(units) < matcher.length:
-        return np.zeros(0, np.uint64)
-    sums, size = hasher.sums(units), matcher.seed_length
-    return mixed(_least(hasher.runs(sums, slice(0, -size), slice(size, None)), matcher.length - size + 1))
-
-
 def _among(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which ``values`` are in ``keys``, which is sorted."""
     if not len(keys):
@@ -125,10 +120,46 @@ def _among(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
 
 
-def _parts(matcher: Matcher, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Stretches of bounded length that hold every window once."""
-    for at in range(0, max(1, len(units) - matcher.length + 1), _UNITS_AT_ONCE):
-        yield at, units[at:at + _UNITS_AT_ONCE + matcher.length - 1]
+@dataclass(frozen=True)
+class Stretch:
+    """Neighbouring parts of texts, handled together: where each begins here, its row, and where it begins in its text."""
+    units: np.ndarray
+    begins: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+
+    def part(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.begins, at, "right") - 1
+
+    def seeds(self, matcher: Matcher, hasher: Hasher) -> np.ndarray:
+        """The seed of each window; 0 for windows that leave their part."""
+        if len(self.units) < matcher.length:
+            return np.zeros(0, np.uint64)
+        sums, size = hasher.sums(self.units), matcher.seed_length
+        found = mixed(_least(hasher.runs(sums, slice(0, -size), slice(size, None)), matcher.length - size + 1))
+        leaving = (self.begins[1:, None] - np.arange(1, matcher.length)).ravel()
+        found[leaving[(leaving >= 0) & (leaving < len(found))]] = 0
+        return found
+
+
+def _stretches(matcher: Matcher, texts: pa.Array | pa.ChunkedArray) -> Iterator[Stretch]:
+    """Stretches of bounded length that hold every window of every text once."""
+    waiting, size = [], 0
+
+    def joined() -> Stretch:
+        units, rows, places = zip(*waiting)
+        return Stretch(np.concatenate(units), np.cumsum([0, *map(len, units[:-1])]), np.array(rows), np.array(places))
+
+    for row, value in enumerate(texts):
+        units = matcher.units(value.as_py())
+        for at in range(0, max(0, len(units) - matcher.length + 1), _UNITS_AT_ONCE):
+            waiting.append((units[at:at + _UNITS_AT_ONCE + matcher.length - 1], row, at))
+            size += len(waiting[-1][0])
+            if size >= _UNITS_AT_ONCE:
+                yield joined()
+                waiting, size = [], 0
+    if waiting:
+        yield joined()
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -148,34 +179,27 @@ class _Block:
     """The documents of one block, with what is needed to ask and to use the answers."""
 
     def __init__(self, matcher: Matcher, table: pa.Table):
-        self.matcher, self.hasher = matcher, Hasher(_UNITS_AT_ONCE + matcher.length)
+        self.matcher, self.hasher = matcher, Hasher(2 * _UNITS_AT_ONCE + matcher.length)
         self.block = table["block"][0].as_py()
         self.docs = table["doc"].fill_null(np.iinfo(np.int64).min).to_numpy()
         self.texts = table["body"]
-        self.runs: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-
-    def _each(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        for row, value in enumerate(self.texts):
-            for at, part in _parts(self.matcher, self.matcher.units(value.as_py())):
-                yield row, at, part, self._seeds(row, at, part)
-
-    def _seeds(self, row: int, at: int, part: np.ndarray) -> np.ndarray:
-        """Seeds of a stretch, computed once and kept as runs of equal ones."""
-        if (row, at) in self.runs:
-            starts, seeds = self.runs[row, at]
-            return np.repeat(seeds, np.diff(starts, append=max(0, len(part) - self.matcher.length + 1)))
-        seeds = _seeds(self.matcher, part, self.hasher)
-        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1])).astype(np.int32)
-        self.runs[row, at] = starts, seeds[starts]
-        return seeds
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def _each(self) -> Iterator[tuple[Stretch, np.ndarray, np.ndarray, int]]:
+        """Each stretch with its runs of equal seeds, computed once: their starts, their seeds, and the number of windows."""
+        for number, stretch in enumerate(_stretches(self.matcher, self.texts)):
+            if number == len(self.runs):
+                seeds = stretch.seeds(self.matcher, self.hasher)
+                starts = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]])).astype(np.int32)
+                self.runs.append((starts, seeds[starts]))
+            yield stretch, *self.runs[number], len(stretch.units) - self.matcher.length + 1
 
     def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct seeds in order, with their smallest document and whether the block has another."""
         keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for row, at, _, _ in self._each():
-            found = np.unique(self.runs[row, at][1])
-            keys.append(found)
-            docs.append(np.full(len(found), self.docs[row]))
+        for stretch, starts, seeds, _ in self._each():
+            keys.append(seeds[seeds > 0])
+            docs.append(self.docs[stretch.rows[stretch.part(starts[seeds > 0])]])
         keys = np.concatenate(keys)
         place, low, high, _ = _first(keys, np.concatenate(docs))
         return keys[place], low, low != high
@@ -184,37 +208,39 @@ class _Block:
         """How many different items each of the seeds ``keys`` has; for one that is rare in the block, at most how many."""
         if not self.matcher.meets_by_seed or not len(keys):
             return np.zeros(len(keys), np.int64)
-        counts = np.bincount(np.searchsorted(keys, np.concatenate([seeds for _, seeds in self.runs.values()])), minlength=len(keys))
+        counts = np.bincount(np.searchsorted(keys, np.concatenate([seeds[seeds > 0] for _, seeds in self.runs])), minlength=len(keys))
         often = counts >= _OFTEN
         if not often.any():
             return counts
-        items, _, _ = self.items(keys[often], keys[:0])
+        items, _, _, _ = self.items(keys[often], keys[:0])
         _, place = np.unique(items.key, return_index=True)
         counts[often] = np.bincount(np.searchsorted(keys, items.seed[place]), minlength=len(keys))[often]
         return counts
 
-    def items(self, shared: np.ndarray, crowded: np.ndarray) -> tuple[Items, np.ndarray, np.ndarray]:
-        """Items of windows with a seed in ``shared`` (sorted), and each item's row and document.
+    def items(self, shared: np.ndarray, crowded: np.ndarray, with_contents: bool = False,
+              ) -> tuple[Items, np.ndarray, np.ndarray, np.ndarray | None]:
+        """Items of windows with a seed in ``shared`` (sorted), each item's row and document, and contents if wanted.
 
         ``crowded`` has those of the seeds whose windows are items of their own.
         """
-        found, rows = [], []
-        for row, at, part, seeds in self._each():
-            if not len(seeds) or not len(shared):
-                continue
-            starts, values = self.runs[row, at]
-            wanted = _among(shared, values)
+        found, rows, contents = [], [], []
+        for stretch, starts, seeds, windows in self._each():
+            wanted = _among(shared, seeds)
             if wanted.any():
-                lengths = np.diff(starts, append=len(seeds))
-                items = self.matcher.items(part, self.hasher, seeds, np.repeat(wanted, lengths),
-                                           np.repeat(_among(crowded, values), lengths))
-                found.append(Items(items.key, items.seed, items.start + at, items.count, items.content))
-                rows.append(np.full(len(items.key), row))
+                lengths = np.diff(starts, append=windows)
+                items = self.matcher.items(stretch.units, self.hasher, np.repeat(seeds, lengths), np.repeat(wanted, lengths),
+                                           np.repeat(_among(crowded, seeds), lengths))
+                part = stretch.part(items.start)
+                rows.append(stretch.rows[part])
+                if with_contents:
+                    contents.append(self.matcher.contents(stretch.units, items))
+                found.append(Items(items.key, items.seed, items.start - stretch.begins[part] + stretch.places[part], items.count))
         if not found:
             none = np.zeros(0, np.uint64)
-            return Items(none, none, none.astype(np.int64), none.astype(np.uint8), none), np.zeros(0, np.int64), self.docs[:0]
+            return Items(none, none, none.astype(np.int64), none.astype(np.uint8)), np.zeros(0, np.int64), self.docs[:0], none
         rows = np.concatenate(rows)
-        return Items(*(np.concatenate([getattr(i, name) for i in found]) for name in Items.__annotations__)), rows, self.docs[rows]
+        return (Items(*(np.concatenate([getattr(i, name) for i in found]) for name in Items.__annotations__)), rows, self.docs[rows],
+                np.concatenate(contents) if with_contents else None)
 
 
 def _asked(block: int, buckets: np.ndarray, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> pa.Table:
@@ -277,30 +303,31 @@ def without_repeats(docs: DataFrame, matcher: Matcher, finish: Callable[[bytes,
         different = np.minimum(block.different(keys), _MOST_COUNTED)
         return _asked(block.block, _bucket(keys, count), low, (2 * different + several).astype(np.uint16), keys)
 
-    def items_of(block: _Block, answers: pa.Table):
+    def items_of(block: _Block, answers: pa.Table, with_contents: bool = False):
         keys, _, _ = block.seeds()
         found = _in_order(answers, 1)
-        items, rows, owners = block.items(keys[found > 0], keys[found > 1])
+        items, rows, owners, contents = block.items(keys[found > 0], keys[found > 1], with_contents)
         place, low, _, number = _first(items.key, owners)
         order = np.lexsort((items.key[place], _bucket(items.seed[place], count)))
-        return items, rows, owners, place[order], low[order], np.argsort(order)[number]
+        return items, rows, owners, contents, place[order], low[order], np.argsort(order)[number]
 
     def ask_items(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return _asked(0, *[np.zeros(0, np.int64)] * 4)
         block = _Block(matcher, table)
-        items, _, _, place, low, _ = items_of(block, answers)
-        return _asked(block.block, _bucket(items.seed[place], count), low, items.count[place].astype(np.uint16), items.content[place])
+        items, _, _, contents, place, low, _ = items_of(block, answers, with_contents=True)
+        return _asked(block.block, _bucket(items.seed[place], count), low, items.count[place].astype(np.uint16), contents[place])
 
     def use_answers(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(matcher, table)
-        items, rows, owners, _, low, number = items_of(block, answers)
+        items, rows, owners, _, _, low, number = items_of(block, answers)
         all_windows = np.uint64(2**64 - 1)
         bits = np.where(owners > low[number], all_windows, _in_order(answers, 2)[number])
         made = []
-        cuts = np.searchsorted(rows, np.arange(len(table) + 1))
+        order = np.argsort(rows, kind="stable")
+        cuts = np.searchsorted(rows[order], np.arange(len(table) + 1))
         for row, value in enumerate(block.texts):
-            body, mine = value.as_py(), slice(cuts[row], cuts[row + 1])
+            body, mine = value.as_py(), order[cuts[row]:cuts[row + 1]]
             lost = np.zeros(max(0, len(matcher.units(body)) - matcher.length + 1), bool)
             for n in range(int(items.count[mine].max(initial=0))):
                 held = (items.count[mine] > n) & (bits[mine] >> np.uint64(n) & np.uint64(1) > 0)

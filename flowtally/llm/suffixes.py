@@ -95,12 +95,15 @@ class ByteStrings(Matcher):
         together = shared[start] & ~crowded[start]
         alone = np.flatnonzero(crowded)
         start, count = np.concatenate([start[together], alone]), np.concatenate([count[together], np.ones(len(alone), np.int64)])
+        key = hasher.runs(hasher.sums(units), start, start + count + self.length - 1)
+        return Items(key, np.where(crowded[start], key, seeds[start]), start, count.astype(np.uint8))
+
+    def contents(self, units: np.ndarray, items: Items) -> np.ndarray:
         text = np.zeros(len(units) + self.width, np.uint8)
         text[:len(units)] = units & np.uint64(255)
-        content = np.lib.stride_tricks.sliding_window_view(text, self.width)[start]
-        content = np.where(np.arange(self.width) < (count + self.length - 1)[:, None], content, 0).astype(np.uint8)
-        key = hasher.runs(hasher.sums(units), start, start + count + self.length - 1)
-        return Items(key, np.where(crowded[start], key, seeds[start]), start, count.astype(np.uint8), content)
+        found = np.lib.stride_tricks.sliding_window_view(text, self.width)[items.start]
+        found[np.arange(self.width) >= (items.count.astype(np.int64) + self.length - 1)[:, None]] = 0
+        return found
 
     def covered(self, docs: np.ndarray, counts: np.ndarray, content: np.ndarray) -> np.ndarray:
         item = np.repeat(np.arange(len(docs)), counts)
