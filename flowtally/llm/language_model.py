@@ -3,8 +3,8 @@
 The chance of a word is the chance of its class after the words before it, times
 its share of that class. A class is chosen in two steps, a group and then a member
 of it, each by a softmax over weights of hashed features: the previous word, the
-one before it, the classes of both, and the class of the third word back. The most
-frequent words are a class each; the others fall into classes by their first letters. Weights are trained by
+classes of the previous two, and the class of the third word back. The most frequent
+words are a class each; the others fall into classes by their first letters. Weights are trained by
 gradient updates in every task, averaged after each round. Every training text is
 used once.
 
@@ -36,6 +36,7 @@ _BYTES_AT_ONCE = 1 << 18
 _CHOICES_AT_ONCE = 1 << 12
 _ROWS_AT_ONCE = 64
 _TOKENS_A_ROW = 8
+_MOST_SCORE = 80
 _END = b"\n"
 _ASKED = "bucket bigint, block bigint, words binary, counts binary, letters binary"
 _COUNTED = ("block bigint, bucket bigint, counts binary, tokens bigint, words bigint, mass array<double>, "
@@ -109,8 +110,8 @@ class Counts:
     def first_weights(self) -> np.ndarray:
         """The constant features start at the frequencies of groups and of their members; all else at zero."""
         weights, mass = np.zeros((self.rows, self.width), np.float32), (self.mass() + 1).reshape(self.width, -1)
-        weights[0] = np.log(mass.sum(axis=1))
-        weights[1:self.width + 1] = np.log(mass)
+        weights[0] = np.log(mass.sum(axis=1) / mass.sum())
+        weights[1:self.width + 1] = np.log(mass / mass.sum(axis=1, keepdims=True))
         return weights
 
     def choices(self, keys: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +125,7 @@ class Counts:
 
         group, member = np.divmod(classes, self.width)
         kinds = classes.astype(np.uint64) + np.uint64(1)
-        seen = np.stack([mixed(before(keys, 1) + np.uint64(1)), mixed(before(keys, 2) * np.uint64(3) + np.uint64(2)),
+        seen = np.stack([mixed(before(keys, 1) + np.uint64(1)),
                          mixed((before(kinds, 1) << np.uint64(16) | before(kinds, 2)) + np.uint64(1 << 32)),
                          mixed(before(kinds, 3) + np.uint64(1 << 33))])
         seen = np.concatenate([seen, mixed(seen + (group + 1).astype(np.uint64))], axis=1)
@@ -135,27 +136,36 @@ class Counts:
         return features, np.concatenate([group, member])
 
 
-def _log_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     scores = weights[features[0]]
     for rows in features[1:]:
         scores += weights[rows]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+    return np.clip(scores, -_MOST_SCORE, _MOST_SCORE, out=scores)
+
+
+def _log_chances(weights: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the chance of each choice made."""
+    scores = _scores(weights, features)
+    made = scores[np.arange(len(chosen)), chosen]
+    return made - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
 
 
 def _update(weights: np.ndarray, pulled: np.ndarray, met: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
     """One gradient step on a batch, in place; rows that were pulled often move less."""
-    pull = -np.exp(_log_chances(weights, features))
+    pull = _scores(weights, features)
+    np.exp(pull, out=pull)
+    pull *= (-1 / (pull @ np.ones(pull.shape[1], np.float32)))[:, None]
     pull[np.arange(len(chosen)), chosen] += 1
-    rows = features.ravel()
-    order = np.argsort(rows)
-    rows = rows[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    step, row = np.add.reduceat(pull[order % len(chosen)], first, axis=0), rows[first]
-    pulled[row] += (step ** 2).mean(axis=1)
+    # Row and place in one number: sorting these is faster than asking for an order.
+    order = np.sort((features.astype(np.int64) << 32 | np.arange(len(chosen))).ravel())
+    rows, place = order >> 32, order & 0xFFFFFFFF
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    step, row = np.add.reduceat(pull[place], first, axis=0), rows[first]
+    strength = pulled[row] + np.einsum("ij,ij->i", step, step) / step.shape[1]
+    pulled[row] = strength
     met[row] += np.diff(first, append=len(rows))
-    weights[row] += RATE * step / np.sqrt(pulled[row])[:, None]
+    step *= (RATE / np.sqrt(strength))[:, None]
+    weights[row] += step
 
 
 def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.ndarray:
@@ -283,8 +293,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
             chance = np.empty(len(chosen))
             for first in range(0, len(chosen), _CHOICES_AT_ONCE):
                 part = slice(first, first + _CHOICES_AT_ONCE)
-                logs = _log_chances(weights, features[:, part])
-                chance[part] = logs[np.arange(len(logs)), chosen[part]]
+                chance[part] = _log_chances(weights, features[:, part], chosen[part])
             chance = chance[:len(keys)] + chance[len(keys):]
             chance += np.where(classes >= len(counts.head), np.log((seen + 1) / (mass[classes] + 1)), 0)
             base = np.log10((seen + 1) / (counts.tokens + counts.words + 1))
