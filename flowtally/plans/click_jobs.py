@@ -25,6 +25,7 @@ from flowtally.operators.history import (
 from flowtally.operators.monitoring import (
     channel_uv_approx as uv_approx, ingest_delay_quantiles as delay_quantiles,
     ingest_quality, late_click_profile as late_profile, offset_gaps)
+from flowtally.operators.visits import peak_visitors, site_visits, stays
 from flowtally.plans.clicks import click_messages, parse_clicks, valid_clicks
 from flowtally.session import new_run_dir, use_utc
 from flowtally.sources import storage
@@ -151,6 +152,19 @@ def archive_clicks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
                            "channel_id", "user_id", "hits", "event_time")
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of site visits and return it."""
+    visits = site_visits(stays(parse_clicks(spark, data_dir)))
+    path = f"{new_run_dir(spark, 'visits')}/visits"
+    visits.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def peak_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most visitors at the same time in every hour, from the table of site visits."""
+    return peak_visitors(visitor_sessions(spark, data_dir))
+
+
 # ---------------------------------------------------------------- backfill
 
 def run_backfill(clicks: DataFrame, state_dir: str) -> DataFrame:

@@ -215,3 +215,46 @@ SELECT topic, msg_partition, msg_offset + 1 AS first_missing, next_offset - 1 AS
        broker_time AS before_time, next_time AS after_time
 FROM following WHERE next_offset > msg_offset + 1
 """
+
+VISITS = VALID_CLICKS + """
+, stays AS (
+  SELECT *, CASE WHEN entry_time <= leave_time THEN entry_time ELSE epoch_ms(event_time) END AS start_ms,
+         CASE WHEN entry_time <= leave_time THEN leave_time ELSE epoch_ms(event_time) END AS end_ms
+  FROM clicks
+), opened AS (
+  SELECT *, start_ms > coalesce(max(end_ms) OVER (PARTITION BY user_id ORDER BY start_ms, msg_partition, msg_offset
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), start_ms - 1) AS opens
+  FROM stays
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY start_ms, msg_partition, msg_offset) AS number FROM opened
+), visits AS (
+  SELECT user_id, min(start_ms) AS started_ms, max(end_ms) AS ended_ms, CAST(sum(hits) AS BIGINT) AS clicks,
+         count(DISTINCT channel_id) AS channels,
+         first(channel_id ORDER BY start_ms, msg_partition, msg_offset) AS entry_channel,
+         first(channel_id ORDER BY end_ms DESC, msg_partition, msg_offset) AS exit_channel,
+         first(source ORDER BY start_ms, msg_partition, msg_offset) AS source
+  FROM numbered GROUP BY user_id, number
+)
+"""
+
+SITE_VISITS_SQL = VISITS + """
+SELECT * FROM visits
+"""
+
+# Visitors present over time, with an extra point at the start of every hour.
+PEAK_VISITORS_SQL = VISITS + """
+, hours AS (
+  SELECT user_id, unnest(range(started_ms // 3600000, ended_ms // 3600000 + 1)) AS hour FROM visits
+), changes AS (
+  SELECT started_ms AS ms, 1 AS step FROM visits
+  UNION ALL SELECT ended_ms + 1, -1 FROM visits
+  UNION ALL SELECT DISTINCT hour * 3600000, 0 FROM hours
+), present AS (
+  SELECT DISTINCT ms, ms // 3600000 AS hour, sum(step) OVER (ORDER BY ms) AS there FROM changes
+), peaks AS (
+  SELECT hour, max(there) AS there, arg_min(ms, (-there, ms)) AS ms FROM present GROUP BY hour
+)
+SELECT strftime(epoch_ms(hour * 3600000), '%Y%m%d%H') AS hour, CAST(there AS BIGINT) AS peak_visitors, ms AS peak_ms,
+       (SELECT count(DISTINCT user_id) FROM hours h WHERE h.hour = p.hour) AS visitors
+FROM peaks p WHERE there > 0
+"""
