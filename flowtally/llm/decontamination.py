@@ -2,7 +2,8 @@
 
 Test questions and answers are cut into windows of consecutive words. One
 Aho-Corasick automaton holds all windows and reads each document once, whatever
-the number of test items. Words are runs of digits, letters a to z (after
+the number of test items. A test set too large for one automaton is searched in
+parts, one pass over the documents for each. Words are runs of digits, letters a to z (after
 lower-casing A-Z) and non-ASCII characters; everything else separates them.
 """
 
@@ -16,28 +17,28 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from flowtally.llm.texts import keep_where, text_function
+from flowtally.llm.texts import free_name, keep_where, text_function
 
 WINDOW_WORDS = 10
 MAX_TEST_CHARS = 50_000_000
+PART_CHARS = 1_000_000  # an automaton of this size takes about 450 MB in each Python worker
 
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 OVERLAP = ("n_words bigint, n_hit bigint, items array<string>, "
-           "spans array<struct<start: bigint, end: bigint>>")
+           "spans array<struct<start: bigint, end: bigint>>, places array<int>")
 
 
 def read_test_items(items: DataFrame, item_id: str = "item_id", text: str = "text") -> list[tuple[str | None, str]]:
     """The test set as (id, text) pairs on the driver.
 
-    The automaton is sent to every task, so the size is checked first: a test
-    set of more than ``MAX_TEST_CHARS`` characters raises an error and has to be
-    searched in parts. Items without a text are left out; those without an id stay.
+    The size is checked first: a test set of more than ``MAX_TEST_CHARS``
+    characters does not fit the driver and raises an error. Items without a text are left out; those without an id stay.
     """
     rows = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("passage")).dropna(subset=["passage"])
     size = rows.agg(F.sum(F.length("passage"))).first()[0] or 0
     if size > MAX_TEST_CHARS:
-        raise ValueError(f"the test set has {size} characters; search it in parts of at most {MAX_TEST_CHARS}")
+        raise ValueError(f"the test set has {size} characters; read at most {MAX_TEST_CHARS} at a time")
     return [tuple(row) for row in rows.collect()]
 
 
@@ -65,11 +66,11 @@ def _scanner(items: list[tuple[str | None, str]], size: int) -> Callable[[bytes]
     def scan(text: bytes) -> tuple:
         words = _words(text)
         if not words or not len(automaton):
-            return len(words), 0, [], []
+            return len(words), 0, [], [], []
         joined = b" %b " % b" ".join(words)
         matches = list(automaton.iter(joined.decode("latin-1")))
         if not matches:
-            return len(words), 0, [], []
+            return len(words), 0, [], [], []
         gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
         edges = np.zeros(len(words) + 1, np.int64)
         found: set[str] = set()
@@ -79,7 +80,7 @@ def _scanner(items: list[tuple[str | None, str]], size: int) -> Callable[[bytes]
             edges[after] -= 1
             found.update(owners)
         hit = np.cumsum(edges[:-1]) > 0
-        return len(words), int(hit.sum()), sorted(found), _original_spans(text, hit)
+        return len(words), int(hit.sum()), sorted(found), _original_spans(text, hit), np.flatnonzero(hit).tolist()
 
     return scan
 
@@ -103,17 +104,48 @@ def test_overlap(text: Column, items: list[tuple[str | None, str]], window_words
     ``n_words`` words in the text; ``n_hit`` words inside any occurrence of a
     window of ``window_words`` test words (an item with fewer words is one
     window); ``items`` the ids of items with occurring windows, sorted as
-    strings, without null ones; ``spans`` the hit passages as character offsets. A null or empty
-    text has no words, and items without words match nothing.
+    strings, without null ones; ``spans`` the hit passages as character offsets;
+    ``places`` the numbers of the hit words. A null or empty text has no words,
+    and items without words match nothing.
     """
     return text_function(lambda: _scanner(items, window_words), OVERLAP)(text)
 
 
+def _parts(items: list[tuple[str | None, str]]) -> list[list[tuple[str | None, str]]]:
+    """The items in parts of at most ``PART_CHARS`` characters, a longer item being a part of its own."""
+    parts, size = [[]], 0
+    for item in items:
+        if parts[-1] and size + len(item[1]) > PART_CHARS:
+            parts.append([])
+            size = 0
+        parts[-1].append(item)
+        size += len(item[1])
+    return parts
+
+
+def with_overlap(docs: DataFrame, items: list[tuple[str | None, str]], result: str, text: str = "text") -> DataFrame:
+    """``docs`` with the column ``result``: what ``test_overlap`` finds with all items, searched part by part.
+
+    Every part after the first starts from stored rows, so a task holds one
+    automaton at a time. ``spans`` of different parts may overlap.
+    """
+    first, *others = _parts(items)
+    found = docs.withColumn(result, test_overlap(F.col(text), first))
+    more = free_name(found, "more")
+    for part in others:
+        found = found.checkpoint().withColumn(more, test_overlap(F.col(text), part))
+        places, owners = (F.array_sort(F.array_union(f"{result}.{name}", f"{more}.{name}")) for name in ("places", "items"))
+        found = found.withColumn(result, F.struct(
+            F.col(f"{result}.n_words"), F.size(places).cast("long").alias("n_hit"), owners.alias("items"),
+            F.array_sort(F.array_union(f"{result}.spans", f"{more}.spans")).alias("spans"), places.alias("places"))).drop(more)
+    return found
+
+
 def contamination_report(spark, data_dir: str) -> DataFrame:
     """Per document: how much of it repeats the benchmark, and which items."""
     items = read_test_items(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return (documents.select("doc_id", test_overlap(F.col("text"), items).alias("found"))
+    return (with_overlap(documents.select("doc_id", "text"), items, "found")
             .select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                     (F.col("found.n_hit") > 0).alias("contaminated"), "found.spans"))
@@ -121,4 +153,8 @@ def contamination_report(spark, data_dir: str) -> DataFrame:
 
 def keep_clean(docs: DataFrame, items: list[tuple[str | None, str]], text: str = "text") -> DataFrame:
     """Rows whose text holds no window of a test item."""
-    return keep_where(docs, test_overlap(F.col(text), items), lambda found: found["n_hit"] == 0)
+    first, *others = _parts(items)
+    kept = keep_where(docs, test_overlap(F.col(text), first), lambda found: found["n_hit"] == 0)
+    for part in others:
+        kept = keep_where(kept.checkpoint(), test_overlap(F.col(text), part), lambda found: found["n_hit"] == 0)
+    return kept

@@ -96,6 +96,34 @@ def test_test_passages_and_their_places(spark, docs):
     assert decontamination.keep_clean(docs, []).count() == len(TEXTS)
 
 
+def test_a_test_set_in_parts_gives_the_same_overlap_as_a_plain_search(spark, monkeypatch):
+    chance = random.Random(11)
+
+    def words(n: int) -> list[str]:
+        return [chance.choice("abc") for _ in range(n)]
+
+    items = [(f"q{i}", " ".join(words(chance.choice([0, 3, 6, 11, 12])))) for i in range(30)] + [(None, " ".join(words(10)))]
+    texts = [words(n) for n in (0, 2, 9, 10, 40, 400, 3000)]
+    expected = {}
+    for i, text in enumerate(texts):
+        hit, owners = set(), set()
+        for item, passage in items:
+            own = passage.split()
+            for start in range(max(1, len(own) - 9) if own else 0):
+                window = own[start:start + 10]
+                for at in range(len(text) - len(window) + 1):
+                    if text[at:at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        owners.update({item} - {None})
+        expected[i] = (len(text), len(hit), sorted(owners))
+    rows = spark.createDataFrame([(i, " ".join(text), i) for i, text in enumerate(texts)], "doc_id INT, text STRING, more INT")
+    for size in (10_000, 150):
+        monkeypatch.setattr(decontamination, "PART_CHARS", size)
+        found = decontamination.with_overlap(rows, items, "found").select("doc_id", "found.n_words", "found.n_hit", "found.items")
+        assert {row.doc_id: tuple(row[1:]) for row in found.collect()} == expected
+        assert {row.doc_id for row in decontamination.keep_clean(rows, items).collect()} == {i for i, f in expected.items() if not f[1]}
+
+
 def test_secrets_are_found_through_the_index(spark):
     # Made-up credentials.
     texts = ["\U0001F600 My_Password = 'abc123xyz' secret=token:abcdefg", "AKIA" + "Q" * 16, "f" * 23 + " " + "0a" * 12,
