@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from flowtally.llm import spelling
 
 DOCS = "doc_id BIGINT, text STRING, word STRING, gram INT"
@@ -61,3 +63,9 @@ def test_variants_match_comparison_of_all_words(spark, monkeypatch):
 def test_texts_without_words_have_no_variants(spark):
     docs = spark.createDataFrame([(1, None, "", 1), (2, "a b c", "", 1)], DOCS)
     assert spelling.spelling_report(docs).count() == 0
+
+
+def test_words_that_meet_twice_make_the_same_pair():
+    rows = [{"part": 0, "row": {"word": word, "n": n, "home": True}} for word, n in (("letter", 9), ("better", 7), ("setter", 5))]
+    here, there = spelling._near_words(pa.array([rows, rows[::-1]])).to_pylist()
+    assert len(here) == 3 and sorted(map(str, here)) == sorted(map(str, there))
