@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from flowtally.llm.repeats import BLOCK_BYTES, mixed
@@ -35,9 +35,12 @@ _BLOCKS_A_BUCKET = 16
 _BYTES_AT_ONCE = 1 << 18
 _CHOICES_AT_ONCE = 1 << 12
 _ROWS_AT_ONCE = 64
+_FEW = 5
 _TOKENS_A_ROW = 8
 _MOST_SCORE = 80
 _END = b"\n"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _ASKED = "bucket bigint, block bigint, words binary, counts binary, letters binary"
 _COUNTED = ("block bigint, bucket bigint, counts binary, tokens bigint, words bigint, mass array<double>, "
             "top array<struct<n: bigint, word: bigint, letters: int>>")
@@ -58,17 +61,22 @@ def _pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words and the end of each text, a number for the first letters of each, and where texts start."""
-    words, starts = [], []
-    for text in texts:
-        starts.append(len(words))
-        words += text.lower().split()
-        words.append(_END)
-    keys = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
-    joined = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    first = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    first = np.concatenate([[0], first[:-1]])
-    letters = mixed(joined[first].astype(np.uint64) * np.uint64(256) + joined[first + 1])
-    return keys, (letters % np.uint64(_LETTERS)).astype(np.uint16), np.array(starts)
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.binary()).cast(pa.string(), safe=False)))
+    found = parts.flatten().cast(pa.binary())
+    is_word = pc.greater(pc.binary_length(found), 0)  # space around a text leaves empty parts
+    found = found.filter(is_word).dictionary_encode()
+    # Each different word is hashed once, as a sum over its bytes and their places.
+    sizes = np.concatenate([[len(_END)], pc.binary_length(found.dictionary).to_numpy()])
+    different = pa.ListArray.from_arrays(pa.array([0, len(found.dictionary)], pa.int32()), found.dictionary)
+    text = np.frombuffer(_END + pc.binary_join(different, b"")[0].as_py(), np.uint8)
+    first = np.cumsum(sizes) - sizes
+    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR))
+    keys = mixed(np.add.reduceat(_BYTES[text] * powers[np.arange(len(text)) - np.repeat(first, sizes)], first))
+    second = np.where(sizes > 1, text[np.minimum(first + 1, len(text) - 1)], ord(" "))
+    letters = (mixed(text[first].astype(np.uint64) * np.uint64(256) + second) % np.uint64(_LETTERS)).astype(np.uint16)
+    ends = np.concatenate([[0], np.cumsum(is_word.to_numpy(zero_copy_only=False))])[parts.offsets.to_numpy()]
+    word = np.insert(found.indices.to_numpy() + 1, ends[1:], 0)
+    return keys[word], letters[word], ends[:-1] + np.arange(len(texts))
 
 
 @dataclass(frozen=True)
@@ -137,9 +145,9 @@ class Counts:
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[features[0]]
+    scores = weights.take(features[0], axis=0)
     for rows in features[1:]:
-        scores += weights[rows]
+        scores += weights.take(rows, axis=0)
     return np.clip(scores, -_MOST_SCORE, _MOST_SCORE, out=scores)
 
 
@@ -152,20 +160,36 @@ def _log_chances(weights: np.ndarray, features: np.ndarray, chosen: np.ndarray)
 
 def _update(weights: np.ndarray, pulled: np.ndarray, met: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> None:
     """One gradient step on a batch, in place; rows that were pulled often move less."""
-    pull = _scores(weights, features)
+    # Row and place in one number: sorting these is faster than asking for an order.
+    order = np.sort(features.ravel().astype(np.int64) << 32 | np.arange(features.size))
+    rows, place = order >> 32, order & 0xFFFFFFFF
+    is_first = np.concatenate([[True], rows[1:] != rows[:-1]])
+    number, row = np.cumsum(is_first) - 1, rows[is_first]
+    slots = np.empty_like(number)
+    slots[place] = number
+    # Each row is fetched and stored once, however many choices it takes part in.
+    own = weights.take(row, axis=0)
+    pull = _scores(own, slots.reshape(features.shape))
     np.exp(pull, out=pull)
     pull *= (-1 / (pull @ np.ones(pull.shape[1], np.float32)))[:, None]
     pull[np.arange(len(chosen)), chosen] += 1
-    # Row and place in one number: sorting these is faster than asking for an order.
-    order = np.sort((features.astype(np.int64) << 32 | np.arange(len(chosen))).ravel())
-    rows, place = order >> 32, order & 0xFFFFFFFF
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    step, row = np.add.reduceat(pull[place], first, axis=0), rows[first]
+    # Most rows have one choice or few, whose pulls are added row by row; sums by column pay for many.
+    first = np.flatnonzero(is_first)
+    choice, times = np.tile(np.arange(len(chosen)), len(features)).take(place), np.diff(first, append=len(rows))
+    step, many = pull.take(choice[first], axis=0), times > _FEW
+    for nth in range(1, _FEW):
+        few = np.flatnonzero((times > nth) & ~many)
+        step[few] += pull.take(choice[first[few] + nth], axis=0)
+    if many.any():
+        more, starts = choice[np.repeat(many, times)], np.cumsum(times[many]) - times[many]
+        step[many] = np.stack([np.add.reduceat(column.take(more), starts) for column in pull.T.copy()], axis=1)
     strength = pulled[row] + np.einsum("ij,ij->i", step, step) / step.shape[1]
     pulled[row] = strength
-    met[row] += np.diff(first, append=len(rows))
+    met[row] += times
     step *= (RATE / np.sqrt(strength))[:, None]
-    weights[row] += step
+    own += step
+    whole = np.dtype((np.void, own.strides[0]))  # numpy copies rows faster as single values
+    weights.view(whole)[row, 0] = own.view(whole)[:, 0]
 
 
 def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.ndarray:

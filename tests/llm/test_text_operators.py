@@ -231,6 +231,40 @@ def test_rows_of_weights_are_averaged_over_the_partitions_that_saw_them(spark):
     assert alone.any() and np.allclose(learned(["rare word", "some other", "some other", "some other"])[after_rare], alone)
 
 
+def test_language_model_update_fetches_each_row_of_weights_once():
+    fetched = []
+
+    class Watched(np.ndarray):
+        def take(self, rows, axis=None):
+            fetched.extend(rows)
+            return np.asarray(self).take(rows, axis=axis)
+
+    random = np.random.default_rng(1)
+    features, chosen = random.integers(0, 60, (4, 100)).astype(np.int32) ** 2 // 60, random.integers(0, 8, 100)
+    before = random.normal(size=(60, 8)).astype(np.float32)
+    weights, pulled, met = before.copy().view(Watched), np.ones(60, np.float32), np.zeros(60, np.float32)
+    language_model._update(weights, pulled, met, features, chosen)
+
+    chances = np.exp(before[features].sum(axis=0))
+    pull, step = np.eye(8)[chosen] - chances / chances.sum(axis=1, keepdims=True), np.zeros((60, 8))
+    for rows in features:
+        for row, way in zip(rows, pull):
+            step[row] += way
+    plain = before + language_model.RATE * step / np.sqrt(1 + (step ** 2).mean(axis=1, keepdims=True))
+    assert np.allclose(weights, plain, atol=1e-5)
+    assert (met == np.bincount(features.ravel(), minlength=60)).all()
+    assert sorted(fetched) == sorted(set(features.ravel()))
+
+
+def test_language_model_tells_words_apart_as_python_does():
+    # Made up for the test: odd spaces, bytes that are no UTF-8, and letters in two cases.
+    texts = [b" A  b\xff\x0b", b"", b"ab ba a\x00 aB\x1c", b"\xc3\x84 \xe4 " + b"x" * 5000]
+    keys, _, starts = language_model._tokens(texts)
+    words = [word for text in texts for word in [*text.lower().split(), b"\n"]]
+    assert starts.tolist() == [0, 3, 4, 9]
+    assert len(keys) == len(words) and len(set(zip(keys.tolist(), words))) == len(set(words)) == len(set(keys.tolist()))
+
+
 def test_language_model_counts_match_a_plain_version(spark):
     texts = [None, "", " \t", "One one ONE two", "É é\x85x", "three\x0btwo", *[prose(40) for _ in range(20)], "one " * 3000]
     rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)] + [(3, texts[3])], "doc_id INT, text STRING")
