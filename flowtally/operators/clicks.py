@@ -150,19 +150,23 @@ def _later_than(last_ms: Column) -> dict[str, Column]:
 def flag_firsts(firsts: DataFrame, history: DataFrame | None = None, group: tuple[str, ...] = ()) -> DataFrame:
     """Add day and month keys and the four first-visit flags to first clicks per hour.
 
-    ``firsts`` has ``user_id, channel_id, hour_key, first``. The windows run
-    per (visitor, channel) over hour rows, whose number is bounded by the
-    hours in the data, not by the clicks. ``group`` names further columns that
-    keep rows apart.
+    ``firsts`` has ``user_id, channel_id, hour_key, first``, one row an hour. One
+    window runs per (visitor, channel) over hour rows, whose number is bounded
+    by the hours in the data, not by the clicks. Hours are in order of time, so
+    a row leads its day or month if the row before lies in another; a task sorts
+    its rows once for all flags. ``group`` names further columns that keep rows
+    apart.
 
     With ``history`` (``user_id, channel_id, last_ms``: the stored last visit
     of each pair), a pair with history is never new, and a period flag is
     set only when the period is later than that of the stored visit.
     """
-    keys, first = ["user_id", "channel_id", *group], F.col("first")
+    keys = ["user_id", "channel_id", *group]
+    in_order = Window.partitionBy(*keys).orderBy("hour_key", "first")
 
-    def leads(*period: str) -> Column:
-        return first == F.min("first").over(Window.partitionBy(*keys, *period))
+    def leads(period: str) -> Column:
+        before = F.lag(period).over(in_order)
+        return before.isNull() | (before != F.col(period))
 
     flagged = firsts.withColumns({"day_key": F.substring("hour_key", 1, 8), "month_key": F.substring("hour_key", 1, 6)})
     if history is None:
@@ -172,7 +176,7 @@ def flag_firsts(firsts: DataFrame, history: DataFrame | None = None, group: tupl
         flagged, last_ms = flagged.join(known, keys, "left"), F.col("_last_ms")
     later = _later_than(last_ms)
     return flagged.withColumns({
-        "is_new": (leads() & last_ms.isNull()).cast("int"),
+        "is_new": (F.lag("hour_key").over(in_order).isNull() & last_ms.isNull()).cast("int"),
         "is_hour_new": later["hour"].cast("int"),
         "is_day_new": (leads("day_key") & later["day"]).cast("int"),
         "is_month_new": (leads("month_key") & later["month"]).cast("int")}).drop("_last_ms")

@@ -30,6 +30,13 @@ def test_first_visit_flags_combine_before_shuffle(spark):
     assert "partial_min" in plan
 
 
+@pytest.mark.parametrize("query", [clicks.channel_area, clicks.channel_pvuv, clicks.flag_visits], ids=lambda q: q.__name__)
+def test_first_visit_flags_sort_the_visits_once(spark, query):
+    """Every further sort holds all rows of a task in memory once more."""
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(changes.replication_lag(spark, data_dir("sf0.001")))
     assert "msg_key" not in plan.split("ReadSchema")[1].split("\n")[0]
