@@ -70,7 +70,9 @@ def measure_rows(groups: DataFrame, dims: tuple[str, ...],
     """
     is_view = F.col("user_id").isNull()
     spread = F.when(is_view, F.hash("hour_key", *dims)).otherwise(0)
-    flagged = flag_firsts(groups.withColumn("spread", spread), history, group=("spread",))
+    # Only visitor rows need their first click; it would double what a page-view row takes in the sort.
+    groups = groups.withColumns({"spread": spread, "first": F.when(~is_view, F.col("first"))})
+    flagged = flag_firsts(groups, history, group=("spread",))
     zero = F.lit(0).cast("bigint")
 
     def rows(pv: Column, flagged_in) -> Column:
