@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from flowtally.llm.repeats import BLOCK_BYTES, mixed
@@ -39,8 +40,6 @@ _FEW = 5
 _TOKENS_A_ROW = 8
 _MOST_SCORE = 80
 _END = b"\n"
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _ASKED = "bucket bigint, block bigint, words binary, counts binary, letters binary"
 _COUNTED = ("block bigint, bucket bigint, counts binary, tokens bigint, words bigint, mass array<double>, "
             "top array<struct<n: bigint, word: bigint, letters: int>>")
@@ -65,15 +64,13 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = parts.flatten().cast(pa.binary())
     is_word = pc.greater(pc.binary_length(found), 0)  # space around a text leaves empty parts
     found = found.filter(is_word).dictionary_encode()
-    # Each different word is hashed once, as a sum over its bytes and their places.
-    sizes = np.concatenate([[len(_END)], pc.binary_length(found.dictionary).to_numpy()])
+    # Each different word is hashed once.
     different = pa.ListArray.from_arrays(pa.array([0, len(found.dictionary)], pa.int32()), found.dictionary)
-    text = np.frombuffer(_END + pc.binary_join(different, b"")[0].as_py(), np.uint8)
+    text = b" ".join([_END, pc.binary_join(different, b" ")[0].as_py(), b""])
+    keys = np.frombuffer(b"".join(map(xxhash.xxh64_digest, text.split(b" ")[:-1])), np.uint64)
+    text, sizes = np.frombuffer(text, np.uint8), np.concatenate([[len(_END)], pc.binary_length(found.dictionary).to_numpy()]) + 1
     first = np.cumsum(sizes) - sizes
-    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR))
-    keys = mixed(np.add.reduceat(_BYTES[text] * powers[np.arange(len(text)) - np.repeat(first, sizes)], first))
-    second = np.where(sizes > 1, text[np.minimum(first + 1, len(text) - 1)], ord(" "))
-    letters = (mixed(text[first].astype(np.uint64) * np.uint64(256) + second) % np.uint64(_LETTERS)).astype(np.uint16)
+    letters = (mixed(text[first].astype(np.uint64) * np.uint64(256) + text[first + 1]) % np.uint64(_LETTERS)).astype(np.uint16)
     ends = np.concatenate([[0], np.cumsum(is_word.to_numpy(zero_copy_only=False))])[parts.offsets.to_numpy()]
     word = np.insert(found.indices.to_numpy() + 1, ends[1:], 0)
     return keys[word], letters[word], ends[:-1] + np.arange(len(texts))
