@@ -89,10 +89,15 @@ def upsert(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame
     Columns of ``current`` missing from ``changes`` keep their stored values
     on matched keys; a column present in ``changes`` is written even when its
     value is null (the match marker decides, not the value). Columns that only
-    ``changes`` has are added, null on the keys it leaves alone.
+    ``changes`` has are added, null on the keys it leaves alone. Changes that
+    bring every column replace whole rows, so a few of them need no shuffle of
+    the table.
     """
     cols = [c for c in current.columns if c not in keys]
     changed = [c for c in changes.columns if c not in keys]
+    if set(cols) <= set(changed):
+        added = [c for c in changed if c not in cols]
+        return delete_keys(current, changes, keys).unionByName(changes, allowMissingColumns=True).select(*keys, *cols, *added)
     c = current.select(*keys, *[F.col(x).alias(f"_c_{x}") for x in cols])
     n = changes.select(*keys, F.lit(True).alias("_matched"), *[F.col(x).alias(f"_n_{x}") for x in changed])
     joined = c.join(n, keys, "full_outer")

@@ -40,20 +40,22 @@ def merge_goods_by_day(snapshot: DataFrame, messages: DataFrame, state_dir: str)
         new = arrived.filter(F.col("day") == day).drop("day")
         if not storage.is_finished(spark, f"{table}/v={day}"):
             keys = new.select("row_key").distinct()
-            stored = storage.read_merged(spark, cells, cg.merge_cells, day)
-            first = dump.join(keys, dump["goods_id"].cast("string") == keys["row_key"], "left_semi")
-            known = new.unionByName(cg.latest_cells(cg.snapshot_mutations(first, "goods_id", GOODS_TABLE)))
+            was = before.join(keys, "row_key", "left_semi")
+            # A value that no change has written since the dump still stands in the table; any change known of the cell is newer.
+            held = cg.snapshot_mutations(was.select("row_key", *GOODS_COLUMNS[1:]), "row_key", GOODS_TABLE)
+            known = new.unionByName(cg.latest_cells(held))
+            # The stored changes are many: they are cut down to the run's items before anything is merged.
+            stored = storage.read_merged(spark, cells, lambda rows: rows.join(keys, "row_key", "left_semi"), day)
             if stored is not None:
-                known = known.unionByName(stored.join(keys, "row_key", "left_semi"))
+                known = known.unionByName(stored)
             after = goods_rows(cg.live_cells(cg.merge_cells(known))).withColumn("is_after", F.lit(True))
-            was, now = before.join(keys, "row_key", "left_semi"), keys.join(after, "row_key", "left")
+            now = keys.join(after, "row_key", "left")
             touched = now.select("row_key", F.struct(*GOODS_COLUMNS).alias("after"), F.coalesce("is_after", F.lit(False)).alias("is_after")).join(
                 was.select("row_key", F.struct(*GOODS_COLUMNS).alias("before"), F.lit(True).alias("is_before")), "row_key", "left")
             storage.write_version(touched, touched_table, day)
             changed = spark.read.parquet(f"{touched_table}/v={day}")
-            kept = upsert(before, changed.filter("is_after").select("row_key", "after.*"), ["row_key"])
-            gone = changed.filter("is_before AND NOT is_after")
-            storage.write_version(delete_keys(kept, gone, ["row_key"]), table, day)
+            kept = delete_keys(before, changed.filter("is_before AND NOT is_after"), ["row_key"])
+            storage.write_version(upsert(kept, changed.filter("is_after").select("row_key", "after.*"), ["row_key"]), table, day)
         storage.write_change(new, cells, day, cg.merge_cells)
         before = spark.read.parquet(f"{table}/v={day}")
     return _merge_report(spark, touched_table, dump.count())

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from flowtally.operators.history import upsert
 from flowtally.plans import changes, click_jobs, clicks
 from tests.compare import data_dir
 
@@ -40,3 +41,12 @@ def test_first_visit_flags_sort_the_visits_once(spark, query):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(changes.replication_lag(spark, data_dir("sf0.001")))
     assert "msg_key" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_replacing_a_few_whole_rows_leaves_the_table_where_it_is(spark):
+    stored = spark.range(1000).selectExpr("id", "'old' AS name", "id AS n")
+    new = spark.createDataFrame([(5, "new", None), (5000, "new", 1)], "id BIGINT, name STRING, n BIGINT")
+    merged = upsert(stored, new.limit(2), ["id"])
+    assert "FullOuter" not in _plan(merged)
+    assert sorted(map(tuple, merged.filter("name = 'new'").collect()), key=str) == [(5, "new", None), (5000, "new", 1)]
+    assert merged.count() == 1001
