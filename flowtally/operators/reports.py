@@ -13,8 +13,8 @@ first-in-period flag of a click:
 Only first clicks carry a non-zero ``f`` or ``is_new``, so the visitor
 measures are computed from the per-(visitor, channel, hour) firsts and the
 page views from an hourly pre-aggregate of the clicks; no per-click join is
-needed. Both inputs are expanded to the hour, day and month grains, unioned,
-and summed for all requested breakdowns in one grouping-sets aggregation.
+needed. Both are summed per hour for all requested breakdowns in one
+grouping-sets aggregation; days and months are added up from the hours.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ COUNTER_COLUMNS = ["table_name", "row_key", "channel_id", "dim", "period", *MEAS
 
 
 ALL_GRAINS = ("hour", "day", "month")
+# Characters of an hour's key that name the period of each grain.
+KEY_LENGTHS = {"hour": 10, "day": 8, "month": 6}
+HOUR_COUNTS = ("pv", "new_count", "uv_hour", "uv_day", "uv_month")
 
 
 def hourly_groups(clicks: DataFrame, dims: tuple[str, ...]) -> DataFrame:
@@ -59,32 +62,40 @@ def hourly_groups(clicks: DataFrame, dims: tuple[str, ...]) -> DataFrame:
     return clicks.groupingSets(sets, *keys).agg(F.sum("hits").alias("pv"), F.min(F.struct(*CLICK_ORDER, *dims)).alias("first"))
 
 
-def measure_rows(groups: DataFrame, dims: tuple[str, ...],
-                 history: DataFrame | None = None,
-                 grains: tuple[str, ...] = ALL_GRAINS) -> DataFrame:
-    """Partial report rows of ``hourly_groups``: ``channel_id, *dims, grain,
-    period, pv, uv, new_count, old_count``.
+def measure_rows(groups: DataFrame, dims: tuple[str, ...], history: DataFrame | None = None) -> DataFrame:
+    """Counts per hour from ``hourly_groups``: ``channel_id, *dims, hour_key`` and ``HOUR_COUNTS``.
 
-    One row per page-view group and grain, and one per visitor who is first
-    in a period. Page-view rows need no windows; a hash spreads them.
+    One row per page-view group, and one per visitor and hour. A visitor who is
+    first in a day or month counts for it in the hour of that first click, so
+    sums over hours give every period. Page-view rows need no windows; a hash
+    spreads them.
     """
     is_view = F.col("user_id").isNull()
     spread = F.when(is_view, F.hash("hour_key", *dims)).otherwise(0)
     # Only visitor rows need their first click; it would double what a page-view row takes in the sort.
     groups = groups.withColumns({"spread": spread, "first": F.when(~is_view, F.col("first"))})
     flagged = flag_firsts(groups, history, group=("spread",))
-    zero = F.lit(0).cast("bigint")
+    flags = {"new_count": "is_new"} | {f"uv_{grain}": f"is_{grain}_new" for grain in ALL_GRAINS}
+    return flagged.select(
+        "channel_id", *[F.when(is_view, F.col(d)).otherwise(F.col(f"first.{d}")).alias(d) for d in dims], "hour_key",
+        F.when(is_view, F.col("pv")).otherwise(0).alias("pv"),
+        *[F.when(is_view, 0).otherwise(F.col(flag)).cast("bigint").alias(count) for count, flag in flags.items()])
 
-    def rows(pv: Column, flagged_in) -> Column:
-        return F.array(*[F.struct(F.lit(grain).alias("grain"), F.col(f"{grain}_key").alias("period"), pv.alias("pv"),
-                                  *[c.cast("bigint").alias(m) for c, m in zip(flagged_in(grain), MEASURES[1:])])
-                         for grain in grains])
 
-    views = rows(F.col("pv"), lambda grain: (zero, zero, zero))
-    visitors = rows(zero, lambda grain: (F.col(f"is_{grain}_new"), F.col("is_new"), 1 - F.col("is_new")))
-    return flagged.select(
-        "channel_id", *[F.when(is_view, F.col(d)).otherwise(F.col(f"first.{d}")).alias(d) for d in dims],
-        F.inline(F.when(is_view, views).otherwise(F.filter(visitors, lambda row: row["uv"] == 1))))
+def period_rows(hours: DataFrame, keys: list[str], grains: tuple[str, ...] = ALL_GRAINS, total: Column | None = None) -> DataFrame:
+    """All four measures per ``keys``, grain and period, from counts per hour.
+
+    Rows where ``total`` holds also count for a row of all time, whose grain and period are null.
+    """
+    def row(grain: Column, period: Column, uv: Column) -> Column:
+        return F.struct(grain.alias("grain"), period.alias("period"), uv.alias("uv"), (uv - F.col("new_count")).alias("old_count"))
+
+    periods = F.array(*[row(F.lit(grain), F.substring("hour_key", 1, KEY_LENGTHS[grain]), F.col(f"uv_{grain}")) for grain in grains])
+    if total is not None:
+        no_text = F.lit(None).cast("string")
+        periods = F.when(total, F.concat(periods, F.array(row(no_text, no_text, F.col("new_count"))))).otherwise(periods)
+    return (hours.select(*keys, "pv", "new_count", F.inline(periods)).groupBy(*keys, "grain", "period")
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def traffic_report(clicks: DataFrame, dim: str | None = None,
@@ -98,9 +109,7 @@ def traffic_report(clicks: DataFrame, dim: str | None = None,
     the period, so summing a breakdown over its values gives the channel row.
     """
     dims = (dim,) if dim else ()
-    rows = measure_rows(hourly_groups(clicks, dims), dims, history, grains)
-    keys = ["channel_id", *dims, "grain", "period"]
-    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return period_rows(measure_rows(hourly_groups(clicks, dims), dims, history), ["channel_id", *dims], grains)
 
 
 def click_reports(clicks: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -116,39 +125,26 @@ def report_rows(rows: DataFrame) -> DataFrame:
     period; the three breakdowns carry their value in ``dim``. Measures a
     report does not keep are null.
     """
-    dims = REPORT_DIMS
-    base = ["channel_id", "grain", "period"]
-    # One extra set (channel, grain) gives all-time page views per channel
-    # from the month rows, so the clicks are read once for every report.
-    sets = [base] + [base + [d] for d in dims] + [["channel_id", "grain"]]
-    grouped = rows.groupingSets(sets, *base, *dims).agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.grouping("period").alias("_g_period"),
-        *[F.grouping(d).alias(f"_g_{d}") for d in dims])
-    null = F.lit(None).cast("bigint")
-    no_text = F.lit(None).cast("string")
-
-    def row(report: str, dim: Column, grain: Column, period: Column, measures: tuple[str, ...]) -> Column:
-        values = [F.col(m) if m in measures else null for m in MEASURES]
-        return F.struct(F.lit(report).alias("report"), F.col("channel_id").alias("channel_id"),
-                        dim.alias("dim"), grain.alias("grain"), period.alias("period"),
-                        *[v.alias(m) for v, m in zip(values, MEASURES)])
-
-    # Each grouped row becomes its report rows in the same pass: the channel
-    # level gives a PV/UV row and a freshness row, a breakdown set gives one
-    # row of its report, and the (channel, grain) month set gives the
-    # all-time channel row.
-    grain, period = F.col("grain"), F.col("period")
-    channel_level = F.lit(True)
-    for d in dims:
-        channel_level = channel_level & (F.col(f"_g_{d}") == 1)
-    emitted = (
-        F.when(F.col("_g_period") == 1,
-               F.when(grain == "month", F.array(row(CHANNEL, no_text, no_text, no_text, ("pv",)))))
-        .when(channel_level, F.array(row(CHANNEL_PVUV, no_text, grain, period, ("pv", "uv")),
-                                     row(CHANNEL_FRESHNESS, no_text, grain, period, ("new_count", "old_count")))))
-    for report, d in BREAKDOWNS.items():
-        emitted = emitted.when(F.col(f"_g_{d}") == 0, F.array(row(report, F.col(d), grain, period, MEASURES)))
-    return grouped.select(F.inline(emitted))
+    # Every breakdown is summed per hour first; days and months are added up from those few rows.
+    base = ["channel_id", "hour_key"]
+    grouped = rows.groupingSets([base] + [base + [d] for d in REPORT_DIMS], *base, *REPORT_DIMS).agg(
+        *[F.sum(c).alias(c) for c in HOUR_COUNTS], *[F.grouping(d).alias(f"_g_{d}") for d in REPORT_DIMS])
+    report, dim = F.lit(CHANNEL_PVUV), F.lit(None).cast("string")
+    for name, d in BREAKDOWNS.items():
+        report = F.when(F.col(f"_g_{d}") == 0, F.lit(name)).otherwise(report)
+        dim = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(dim)
+    hours = grouped.select(report.alias("report"), "channel_id", dim.alias("dim"), "hour_key", *HOUR_COUNTS)
+    periods = period_rows(hours, ["report", "channel_id", "dim"], total=F.col("report") == CHANNEL_PVUV)
+
+    def row(name: Column, measures: tuple[str, ...]) -> Column:
+        return F.struct(name.alias("report"), "channel_id", "dim", "grain", "period",
+                        *[(F.col(m) if m in measures else F.lit(None).cast("bigint")).alias(m) for m in MEASURES])
+
+    # The channel level gives a PV/UV row and a freshness row, or the all-time row.
+    emitted = (F.when(F.col("report") != CHANNEL_PVUV, F.array(row(F.col("report"), MEASURES)))
+               .when(F.col("grain").isNull(), F.array(row(F.lit(CHANNEL), STORED_MEASURES[CHANNEL])))
+               .otherwise(F.array(*[row(F.lit(name), STORED_MEASURES[name]) for name in (CHANNEL_PVUV, CHANNEL_FRESHNESS)])))
+    return periods.select(F.inline(emitted))
 
 
 def merge_reports(rows: DataFrame) -> DataFrame:
@@ -180,7 +176,7 @@ def report_changes(clicks: DataFrame, stored: DataFrame | None) -> tuple[DataFra
     views = groups.filter(F.col("user_id").isNull())
     anew = merge_first_visits(earlier.unionByName(visits)).withColumns(no_views)
     counted = measure_rows(views.unionByName(anew), REPORT_DIMS)
-    taken_back = measure_rows(earlier.withColumns(no_views), REPORT_DIMS).withColumns({m: -F.col(m) for m in MEASURES})
+    taken_back = measure_rows(earlier.withColumns(no_views), REPORT_DIMS).withColumns({c: -F.col(c) for c in HOUR_COUNTS})
     return report_rows(counted.unionByName(taken_back)), visits
 
 

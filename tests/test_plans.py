@@ -7,7 +7,9 @@ from __future__ import annotations
 import pytest
 
 from flowtally.operators.history import upsert
+from flowtally.operators.reports import REPORT_DIMS, click_reports
 from flowtally.plans import changes, click_jobs, clicks
+from flowtally.streaming import clicks as click_streams
 from tests.compare import data_dir
 
 BATCH = [clicks.flag_visits, clicks.channel_browser, clicks.first_touch_by_visitor, clicks.top_channels_daily,
@@ -50,3 +52,20 @@ def test_replacing_a_few_whole_rows_leaves_the_table_where_it_is(spark):
     assert "FullOuter" not in _plan(merged)
     assert sorted(map(tuple, merged.filter("name = 'new'").collect()), key=str) == [(5, "new", None), (5000, "new", 1)]
     assert merged.count() == 1001
+
+
+def test_click_reports_count_hours_before_days_and_months(spark):
+    """Else every visit is grouped once for each grain and breakdown."""
+    plan = click_reports(clicks.valid_clicks(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    visits = plan[plan.index("Expand"):]
+    assert "Generate inline" not in visits and all(d in visits for d in REPORT_DIMS)
+
+
+def test_report_stream_drops_replays_before_decoding(spark, scratch, monkeypatch):
+    def stop(records):
+        raise RuntimeError(*records.columns)
+
+    monkeypatch.setattr(click_streams, "drop_replays", stop)
+    with pytest.raises(RuntimeError) as stopped:
+        click_streams.start_click_reports(clicks.click_messages(spark, data_dir("sf0.001")), scratch, f"{scratch}/checkpoint")
+    assert stopped.value.args == ("msg_partition", "msg_offset", "value")
