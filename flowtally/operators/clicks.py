@@ -90,6 +90,16 @@ def decode_clicks(messages: DataFrame) -> DataFrame:
                        F.when(in_range, F.timestamp_millis(env["timestamp"].try_cast("bigint"))).alias("event_time"))
 
 
+def once_each(records: DataFrame) -> DataFrame:
+    """One copy of each topic record.
+
+    Records are spread by their place in the topic first. Otherwise each task
+    would sort its whole part of the input in memory, to look for copies there.
+    """
+    place = ["msg_partition", "msg_offset"]
+    return records.repartition(*place).dropDuplicates(place)
+
+
 def parse_clicks(messages: DataFrame) -> DataFrame:
     """Typed clicks, one per topic record (partition, offset).
 
@@ -99,9 +109,7 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
     # Filtering after the dedupe keeps the reason test from being pushed
     # into the decoding projection, where it would parse the JSON again.
     decoded = decode_clicks(messages)
-    return (decoded.select("reason", *CLICK_COLUMNS)
-            .dropDuplicates(["msg_partition", "msg_offset"])
-            .filter(F.col("reason").isNull()).drop("reason"))
+    return once_each(decoded.select("reason", *CLICK_COLUMNS)).filter(F.col("reason").isNull()).drop("reason")
 
 
 def click_rejects(messages: DataFrame) -> DataFrame:

@@ -55,16 +55,13 @@ def run_click_reports(messages: DataFrame, out_dir: str) -> dict[str, str]:
     (the six report tables, one folder per report) and ``visitor_history``.
     The decoded topic is persisted once and feeds all three writes.
     """
-    decoded = (ck.decode_clicks(messages)
+    decoded = (ck.decode_clicks(ck.once_each(messages.select("msg_partition", "msg_offset", "value")))
                .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        rejects = (decoded.filter(F.col("reason").isNotNull())
-                   .select("msg_partition", "msg_offset", "reason", "value")
-                   .dropDuplicates(["msg_partition", "msg_offset"]))
+        rejects = decoded.filter(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "reason", "value")
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-        clicks = ck.widen_clicks(decoded.filter(F.col("reason").isNull()).select(*ck.CLICK_COLUMNS)
-                                 .dropDuplicates(["msg_partition", "msg_offset"]))
+        clicks = ck.widen_clicks(decoded.filter(F.col("reason").isNull()).select(*ck.CLICK_COLUMNS))
         rp.click_reports(clicks).write.mode("overwrite").partitionBy("report").parquet(f"{out_dir}/reports")
         visitor_history(clicks).write.mode("overwrite").parquet(f"{out_dir}/visitor_history")
     finally:

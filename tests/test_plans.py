@@ -69,3 +69,10 @@ def test_report_stream_drops_replays_before_decoding(spark, scratch, monkeypatch
     with pytest.raises(RuntimeError) as stopped:
         click_streams.start_click_reports(clicks.click_messages(spark, data_dir("sf0.001")), scratch, f"{scratch}/checkpoint")
     assert stopped.value.args == ("msg_partition", "msg_offset", "value")
+
+
+@pytest.mark.parametrize("query", [clicks.parse_clicks, clicks.channel_area], ids=lambda q: q.__name__)
+def test_records_are_spread_before_copies_are_looked_for(spark, query):
+    """A sort before the first shuffle would hold a task's whole part of the input in memory."""
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
