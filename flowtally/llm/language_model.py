@@ -189,6 +189,15 @@ def _update(weights: np.ndarray, pulled: np.ndarray, met: np.ndarray, features:
     weights.view(whole)[row, 0] = own.view(whole)[:, 0]
 
 
+def _moved(own: np.ndarray, weights: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How far ``own`` went from ``weights``, in ranges of rows, without ranges that no choice met."""
+    for at in range(0, len(own), _ROWS_AT_ONCE):
+        part = slice(at, at + _ROWS_AT_ONCE)
+        if met[part].any():
+            yield pa.record_batch({"at": pa.array([at], pa.int32()), "met": pa.array([met[part].tobytes()], pa.binary()),
+                                   "moved": pa.array([(own[part] - weights[part]).astype(np.float16).tobytes()], pa.binary())})
+
+
 def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.ndarray:
     """Update ``weights`` on each partition of ``texts``; average each row by how often partitions met it."""
 
@@ -202,11 +211,7 @@ def _train_round(texts: DataFrame, counts: Counts, weights: np.ndarray) -> np.nd
                 parts = -(-len(chosen) // _CHOICES_AT_ONCE)
                 for part in range(parts):
                     _update(own, pulled, met, features[:, part::parts], chosen[part::parts])
-        for at in range(0, len(own), _ROWS_AT_ONCE):
-            part = slice(at, at + _ROWS_AT_ONCE)
-            if met[part].any():
-                yield pa.record_batch({"at": pa.array([at], pa.int32()), "met": pa.array([met[part].tobytes()], pa.binary()),
-                                       "moved": pa.array([(own - weights)[part].astype(np.float16).tobytes()], pa.binary())})
+        yield from _moved(own, weights, met)
 
     def average(table: pa.Table) -> pa.Table:
         total = sums = 0

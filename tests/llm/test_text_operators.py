@@ -256,6 +256,23 @@ def test_language_model_update_fetches_each_row_of_weights_once():
     assert sorted(fetched) == sorted(set(features.ravel()))
 
 
+def test_language_model_compares_each_row_of_weights_once():
+    compared = []
+
+    class Watched(np.ndarray):
+        def __sub__(self, other):
+            compared.append(len(self))
+            return np.asarray(self) - other
+
+    before = np.zeros((1000, 8), np.float32)
+    after, met = before + np.arange(1000, dtype=np.float32)[:, None], np.ones(1000, np.float32)
+    met[:language_model._ROWS_AT_ONCE] = 0
+    sent = [row for batch in language_model._moved(after.view(Watched), before, met) for row in batch.to_pylist()]
+    assert sent[0]["at"] == language_model._ROWS_AT_ONCE
+    assert b"".join(row["moved"] for row in sent) == after[sent[0]["at"]:].astype(np.float16).tobytes()
+    assert sum(compared) <= len(after)
+
+
 def test_language_model_tells_words_apart_as_python_does():
     # Made up for the test: odd spaces, bytes that are no UTF-8, and letters in two cases.
     texts = [b" A  b\xff\x0b", b"", b"ab ba a\x00 aB\x1c", b"\xc3\x84 \xe4 " + b"x" * 5000]
